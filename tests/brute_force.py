@@ -330,3 +330,140 @@ def simulate(feeds: dict[str, list[dict]]) -> dict:
         fact=list(fact.values()),
         fact_changes=fact_changes,
     )
+
+
+# KPIs over the model's star schema ----------------------------------------------
+
+def r2(x):
+    return None if x is None else Decimal(x).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _div(a, b):
+    return None if a is None or not b else Decimal(a) / Decimal(b)
+
+
+def monthly(sim):
+    dates = sim["dim_date"]
+    groups = defaultdict(list)
+    for f in sim["fact"]:
+        if f["record_type"] == "ORDER" and f["order_date"] in dates:
+            d = f["order_date"]
+            groups[(d.year, d.month, (d.month - 1) // 3 + 1)].append(f)
+    out = []
+    for (y, m, q), fs in sorted(groups.items()):
+        rev = sum(f["total_amount"] for f in fs)
+        grosses = [f["gross_amount"] for f in fs if f["gross_amount"] is not None]
+        custs = {f["customer_key"] for f in fs if f["customer_key"] is not None}
+        out.append(dict(year=y, month=m, quarter=q, total_orders=len({f["order_id"] for f in fs}),
+                        unique_customers=len(custs), total_units_sold=sum(f["quantity"] for f in fs),
+                        _rev=rev, total_revenue=r2(rev), total_gross_amount=r2(sum(grosses)) if grosses else None,
+                        avg_order_value=r2(_div(rev, len(fs))), revenue_per_customer=r2(_div(rev, len(custs)))))
+    return out
+
+
+def trends(sim):
+    rows = monthly(sim)
+    out = []
+    for i, r in enumerate(rows):
+        prev = rows[i - 1]["total_revenue"] if i else None
+        window = [x["total_revenue"] for x in rows[max(0, i - 2): i + 1]]
+        ytd = sum(x["total_revenue"] for x in rows[: i + 1] if x["year"] == r["year"])
+        out.append(dict(year=r["year"], month=r["month"], quarter=r["quarter"], total_orders=r["total_orders"],
+                        unique_customers=r["unique_customers"], total_units_sold=r["total_units_sold"],
+                        total_revenue=r["total_revenue"], total_gross_revenue=r["total_gross_amount"],
+                        prev_month_revenue=prev,
+                        revenue_growth_pct=r2(_div((r["total_revenue"] - prev) * 100, prev)) if prev else None,
+                        rolling_3m_avg_revenue=r2(_div(sum(window), len(window))), ytd_revenue=ytd))
+    return out
+
+
+def tier(spend, orders):
+    if spend is not None and spend >= 150000 and orders >= 3:
+        return "PLATINUM"
+    if spend is not None and spend >= 80000 and orders >= 2:
+        return "GOLD"
+    if spend is not None and spend >= 30000:
+        return "SILVER"
+    return "BRONZE"
+
+
+def lifetime(sim, today):
+    by_key = defaultdict(list)
+    for f in sim["fact"]:
+        if f["record_type"] == "ORDER" and f["customer_key"] is not None:
+            by_key[f["customer_key"]].append(f)
+    out = []
+    for v in sim["dim_customers"]:
+        if not v["is_current"]:
+            continue
+        fs = by_key.get(v["customer_key"], [])
+        orders = len({f["order_id"] for f in fs})
+        rev = sum(f["total_amount"] for f in fs) if fs else None
+        grosses = [f["gross_amount"] for f in fs if f["gross_amount"] is not None]
+        first = min((f["order_date"] for f in fs), default=None)
+        last = max((f["order_date"] for f in fs), default=None)
+        months = (last.year - first.year) * 12 + last.month - first.month + 1 if fs else None
+        out.append(dict(customer_id=v["customer_id"], name=v["name"], city=v["city"], signup_date=v["signup_date"],
+                        days_since_signup=(today - v["signup_date"]).days, total_orders=orders,
+                        total_items_purchased=sum(f["quantity"] for f in fs) if fs else None,
+                        total_spend=r2(rev), total_gross_amount=r2(sum(grosses)) if grosses else None,
+                        avg_order_value=r2(_div(rev, len(fs))), first_order_date=first, last_order_date=last,
+                        customer_lifetime_days=(last - first).days if fs else None,
+                        avg_monthly_spend=r2(_div(rev, months)), customer_tier=tier(r2(rev), orders)))
+    return out
+
+
+def product_performance(sim):
+    by_key = defaultdict(list)
+    for f in sim["fact"]:
+        if f["record_type"] == "ORDER" and f["product_key"] is not None:
+            by_key[f["product_key"]].append(f)
+    rows = []
+    for p in sim["dim_products"]:
+        fs = by_key.get(p["product_key"], [])
+        grosses = [f["gross_amount"] for f in fs if f["gross_amount"] is not None]
+        gross = sum(grosses) if grosses else None
+        rows.append(dict(product_id=p["product_id"], product_name=p["product_name"], category=p["category"],
+                         unit_price=p["price"], total_orders=len({f["order_id"] for f in fs}),
+                         unique_buyers=len({f["customer_key"] for f in fs if f["customer_key"] is not None}),
+                         total_units_sold=sum(f["quantity"] for f in fs) if fs else None, _gross=gross,
+                         total_gross_revenue=r2(gross),
+                         total_order_revenue=r2(sum(f["total_amount"] for f in fs)) if fs else None,
+                         avg_quantity_per_order=r2(_div(sum(f["quantity"] for f in fs), len(fs))) if fs else None))
+    total = sum(r["_gross"] for r in rows if r["_gross"] is not None) if any(r["_gross"] is not None for r in rows) else None
+
+    def rank(r, pool):
+        # NULL sums first, then larger sums; ties share a rank.
+        if r["_gross"] is None:
+            return 1
+        return 1 + sum(1 for x in pool if x["_gross"] is None or x["_gross"] > r["_gross"])
+
+    for r in rows:
+        r["revenue_rank"] = rank(r, rows)
+        r["category_revenue_rank"] = rank(r, [x for x in rows if x["category"] == r["category"]])
+        r["revenue_contribution_pct"] = r2(_div(r["_gross"] * 100, total)) if r["_gross"] is not None else None
+    return rows
+
+
+def activity_insights(sim, today):
+    by_key = defaultdict(list)
+    for a in sim["dim_user_activity"]:
+        if a["customer_key"] is not None:
+            by_key[a["customer_key"]].append(a)
+    out = []
+    for v in sim["dim_customers"]:
+        acts = by_key.get(v["customer_key"]) if v["is_current"] else None
+        if not acts:
+            continue
+        n = len(acts)
+        cnt = lambda t: sum(1 for a in acts if a["activity_type"] == t)
+        last = max(a["activity_time"] for a in acts)
+        days = (today - last.date()).days
+        status = "HIGHLY ACTIVE" if days <= 30 else "ACTIVE" if days <= 90 else "AT RISK" if days <= 180 else "INACTIVE"
+        out.append(dict(customer_id=v["customer_id"], name=v["name"], city=v["city"], total_activities=n,
+                        purchase_count=cnt("purchase"), view_count=cnt("view"), login_count=cnt("login"),
+                        logout_count=cnt("logout"), first_activity_time=min(a["activity_time"] for a in acts),
+                        last_activity_time=last, days_since_last_activity=days,
+                        purchase_conversion_rate=float(r2(Decimal(cnt("purchase")) * 100 / n)),
+                        engagement_status=status))
+    return out
