@@ -19,7 +19,7 @@ US_DATE = r"^\d{2}/\d{2}/\d{4}\z"
 DAY_MONTH_NAME_DATE = r"^\d{2}-[A-Za-z]{3}-\d{4}\z"
 
 # A date, optionally followed by a space or T and HH:mm or HH:mm:ss[.ffffff].
-TIMESTAMP_FORM = r"^(\d{4}-\d{2}-\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?)?\z"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,6})?)?)?\z"
 
 # Optional sign, digits, optionally a point and more digits.
 PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?\z"
@@ -60,30 +60,12 @@ def parse_timestamp(c: Column | str) -> Column:
 
     Accepts a real ``yyyy-MM-dd`` date alone (midnight) or followed by one
     space or ``T`` and ``HH:mm`` or ``HH:mm:ss`` with an optional fraction of
-    one to six digits, kept to the microsecond.  Hours run 00-23, minutes and
-    seconds 00-59.
+    one to six digits, kept to the microsecond.  The anchored pattern admits
+    exactly these forms; the cast then rejects impossible dates and times
+    (hour 24, minute 61, 30 February).
     """
     t = F.trim(_col(c))
-    ok = t.rlike(TIMESTAMP_FORM)
-    day = F.try_to_date(F.regexp_extract(t, TIMESTAMP_FORM, 1), "yyyy-MM-dd")
-    hh = F.regexp_extract(t, TIMESTAMP_FORM, 2)
-    mi = F.regexp_extract(t, TIMESTAMP_FORM, 3)
-    ss = F.regexp_extract(t, TIMESTAMP_FORM, 4)
-    frac = F.regexp_extract(t, TIMESTAMP_FORM, 5)
-    hours = F.when(hh == "", F.lit(0)).otherwise(hh.cast("int"))
-    minutes = F.when(mi == "", F.lit(0)).otherwise(mi.cast("int"))
-    seconds = F.concat(
-        F.when(ss == "", F.lit("00")).otherwise(ss),
-        F.lit("."),
-        F.rpad(frac, 6, "0"),
-    ).cast("decimal(8,6)")
-    in_range = (hours <= 23) & (minutes <= 59) & (F.when(ss == "", F.lit(0)).otherwise(ss.cast("int")) <= 59)
-    return F.when(
-        ok & day.isNotNull() & in_range,
-        F.try_make_timestamp_ntz(
-            F.year(day), F.month(day), F.dayofmonth(day), hours, minutes, seconds
-        ),
-    )
+    return F.when(t.rlike(TIMESTAMP_FORM), t.try_cast("timestamp_ntz"))
 
 
 def parse_money(c: Column | str) -> Column:

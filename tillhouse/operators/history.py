@@ -13,8 +13,8 @@ Window functions partitioned by the key turn that sequence into
   as-of lookups from other tables.
 
 Because each partition holds only the batches that touched one key, the plan
-is one shuffle on the key and scales with the data; no batch loop runs on
-the driver.  A streaming micro-batch uses the same function with the prior
+is one shuffle on the key (shared with ``last_per_batch``) and scales with
+the data; no batch loop runs on the driver.  A streaming micro-batch uses the same function with the prior
 state of each key passed in as a baseline row, so batch and streaming runs
 produce the same tables.
 """
@@ -49,14 +49,13 @@ def last_per_batch(
 ) -> DataFrame:
     """One row per (key, batch): the change that is last by ``order``.
 
-    Runs as a hash aggregate with a map-side partial step, so a key repeated
-    many times within a batch is reduced before the shuffle.
+    Uses the same partitioning and ordering as ``keyed_history`` (by key,
+    then time), so the two together need a single shuffle on the key.
     """
-    winner = F.max_by(
-        F.struct(F.col("_action").alias("_action"), *[F.col(v) for v in values]),
-        F.struct(*[F.col(o) for o in order]),
-    )
-    return rows.groupBy(key, TIME).agg(winner.alias("_w")).select(key, TIME, "_w.*")
+    w = Window.partitionBy(key).orderBy(TIME, *order)
+    nxt = F.lead(TIME).over(w)
+    last = nxt.isNull() | (nxt != F.col(TIME))
+    return rows.select(key, TIME, "_action", *values, last.alias("_last")).filter("_last").drop("_last")
 
 
 def _null_safe_same(values: Sequence[str]) -> Column:

@@ -261,11 +261,10 @@ def fact_events(
         (F.col("w.quantity") * F.col("p.price")).cast("decimal(10,2)").alias("gross_amount"),
     )
     events = writes.unionByName(deletes, allowMissingColumns=True)
-    winner = F.max_by(
-        F.struct(F.col("_action").alias("_action"), *[F.col(c) for c in FACT_VALUES]),
-        F.struct("_seq", F.col("order_item_id").alias("_item")),
-    )
-    return events.groupBy("fact_order_key", TIME).agg(winner.alias("_w")).select("fact_order_key", TIME, "_w.*")
+    # Within a batch the delete of an old image comes before the write of a new one.
+    last = last_per_batch(events.withColumn("_item", F.col("order_item_id")), "fact_order_key",
+                          [*FACT_VALUES, "_seq", "_item"], order=("_seq", "_item"))
+    return last.drop("_seq", "_item")
 
 
 def fact_history(events: DataFrame, prior: DataFrame | None = None) -> DataFrame:

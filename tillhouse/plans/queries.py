@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import classify_changes, snapshot_diff
-from tillhouse.operators.history import history_as_of, last_per_batch
+from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
 from tillhouse.operators.kpis import count_by
 from tillhouse.operators.validation import ENTITIES, cleanse_rows

@@ -44,8 +44,8 @@ def conform_feed(df: DataFrame, entity: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, path: str, entity: str) -> DataFrame:
-    """Read one raw feed stored as Parquet."""
-    return conform_feed(spark.read.parquet(path), entity)
+    """Read one raw feed stored as Parquet, with its declared schema (no inference pass)."""
+    return conform_feed(spark.read.schema(feed_schema(entity)).parquet(path), entity)
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
