@@ -51,14 +51,17 @@ FACT_VALUES = (
 FACT_COLUMNS = ("fact_order_key", *FACT_VALUES, "created_at", "updated_at")
 
 
-def customer_versions(history: DataFrame, start_after: int = 0) -> DataFrame:
+def customer_versions(history: DataFrame, start_after: int = 0, existing: DataFrame | None = None) -> DataFrame:
     """Type 2 versions of customers from the validated customers history.
 
     A new key opens a version, changed values close the current one and open
     another, a removal only closes it; identical re-sends do nothing.  One
     clock per batch: a version closes at exactly the time its successor opens,
     so ranges are ``[effective_from, effective_to)`` without gaps.  New
-    versions are keyed in (``effective_from``, ``customer_id``) order.
+    versions are keyed in (``effective_from``, ``customer_id``) order after
+    ``start_after``.  ``existing`` versions (from earlier runs) keep their
+    keys; the current one of a customer with new events is closed at the
+    first of them.
     """
     events = history.filter(F.col(KIND).isin("fresh", "changed", "removed"))
     w = Window.partitionBy("customer_id").orderBy(TIME)
@@ -71,9 +74,21 @@ def customer_versions(history: DataFrame, start_after: int = 0) -> DataFrame:
         F.col("_close").isNull().alias("is_current"),
     )
     keyed = assign_surrogate_keys(opened, ["effective_from", "customer_id"], "customer_key", start_after)
-    return keyed.select(
-        "customer_key", "customer_id", *CUSTOMER_VALUES, "effective_from", "effective_to", "is_current"
+    cols = ["customer_key", "customer_id", *CUSTOMER_VALUES, "effective_from", "effective_to", "is_current"]
+    keyed = keyed.select(*cols)
+    if existing is None:
+        return keyed
+    first = events.groupBy("customer_id").agg(F.min(TIME).alias("_first"))
+    closing = F.col("is_current") & F.col("_first").isNotNull()
+    old = existing.join(first, "customer_id", "left").select(
+        "customer_key",
+        "customer_id",
+        *CUSTOMER_VALUES,
+        "effective_from",
+        F.when(closing, F.col("_first")).otherwise(F.col("effective_to")).alias("effective_to"),
+        (F.col("is_current") & ~F.coalesce(closing, F.lit(False))).alias("is_current"),
     )
+    return old.select(*cols).unionByName(keyed)
 
 
 def close_all_versions(dim_customers: DataFrame, at) -> DataFrame:
@@ -87,14 +102,16 @@ def close_all_versions(dim_customers: DataFrame, at) -> DataFrame:
     )
 
 
-def product_runs(history: DataFrame, start_after: int = 0) -> DataFrame:
-    """One surrogate key per presence of a product id.
+def product_runs(history: DataFrame, start_after: int = 0, existing: DataFrame | None = None) -> DataFrame:
+    """One surrogate key per presence of a product id: ``product_id, since, product_key``.
 
     A product removed and inserted again is a new row with a new key; keys
-    are never reused.  Runs are keyed in (insert time, ``product_id``) order.
+    are never reused.  Runs are keyed in (insert time, ``product_id``) order;
+    ``existing`` runs keep theirs.
     """
     fresh = history.filter(F.col(KIND) == "fresh").select("product_id", F.col(TIME).alias(SINCE))
-    return assign_surrogate_keys(fresh, [SINCE, "product_id"], "product_key", start_after)
+    keyed = assign_surrogate_keys(fresh, [SINCE, "product_id"], "product_key", start_after)
+    return keyed if existing is None else existing.select("product_id", SINCE, "product_key").unionByName(keyed)
 
 
 def product_intervals(history: DataFrame, runs: DataFrame) -> DataFrame:
@@ -153,10 +170,11 @@ def dim_date(order_changes: DataFrame, start_after: int = 0, existing: DataFrame
     return new_rows if existing is None else existing.unionByName(new_rows)
 
 
-def activity_runs(history: DataFrame, start_after: int = 0) -> DataFrame:
+def activity_runs(history: DataFrame, start_after: int = 0, existing: DataFrame | None = None) -> DataFrame:
     """One surrogate key per presence of an activity id, keyed in (insert time, id) order."""
     fresh = history.filter(F.col(KIND) == "fresh").select("activity_id", F.col(TIME).alias(SINCE))
-    return assign_surrogate_keys(fresh, [SINCE, "activity_id"], "activity_key", start_after)
+    keyed = assign_surrogate_keys(fresh, [SINCE, "activity_id"], "activity_key", start_after)
+    return keyed if existing is None else existing.select("activity_id", SINCE, "activity_key").unionByName(keyed)
 
 
 def keyed_activities(history: DataFrame, runs: DataFrame, versions: DataFrame) -> DataFrame:
