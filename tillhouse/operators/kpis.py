@@ -210,9 +210,10 @@ def product_performance_analytics(dim_products: DataFrame, fact: DataFrame, null
     j = dim_products.select("product_key", "product_id", "product_name", "category", "price").join(
         agg, "product_key", "left"
     )
-    total = j.agg(F.sum("_gross").alias("_total")).scalar()
     ranked = rank_desc(j, "_gross", "revenue_rank", nulls_first=nulls_first)
     ranked = rank_desc(ranked, "_gross", "category_revenue_rank", group=["category"], nulls_first=nulls_first)
+    # The ranked rows are read back from the checkpoint, so the total does not recompute the join.
+    total = ranked.agg(F.sum("_gross").alias("_total")).scalar()
     share = F.when(total != 0, F.col("_gross") * _hundred() / total)
     return ranked.select(
         "product_key",

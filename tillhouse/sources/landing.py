@@ -58,7 +58,7 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (``wholetext``) so that its lines keep their
     numbers; ``landed_at`` is the file's modification time.
     """
-    files = spark.read.option("wholetext", True).text(path)
+    files = spark.read.text(path, wholetext=True)
     return _lines_of_files(files)
 
 
@@ -68,10 +68,10 @@ def read_landing_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     Loaded names are kept in the query's checkpoint, so after a stop and
     restart no file is loaded twice.
     """
-    reader = spark.readStream.option("wholetext", True)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _lines_of_files(reader.text(path))
+    return _lines_of_files(reader.text(path, wholetext=True))
 
 
 def _lines_of_files(files: DataFrame) -> DataFrame:
