@@ -162,3 +162,14 @@ def test_changes_reach_facts(changed):
     assert "1" not in {r["customer_id"] for r in changed.customer_activity_insights().collect()}
     fc = rows(changed.fact_changes().filter("changed_at > '2024-04-01'"), "fact_order_key", "_action", "_is_update")
     assert fc == [("ORD-100-3", "INSERT", False), ("ORD-101-3", "DELETE", False)]
+
+
+def test_added_reports(changed):
+    from tillhouse.plans import reports
+
+    late = rows(reports.late_arriving_orders(changed), "order_id", "lag_days")
+    assert late == [("100", 91), ("101", 90)]
+    assert rows(reports.product_price_history(changed), "product_id", "old_price", "new_price") == [
+        ("10", D("100.00"), D("120.00"))]
+    got = rows(reports.customer_version_changes(changed), "customer_id", "versions", "city_changes", "is_current")
+    assert got == [("1", 2, 1, True), ("2", 1, 0, True), ("4", 1, 0, False), ("5", 1, 0, True)]

@@ -275,3 +275,15 @@ def order_revenue_repetition(spark, data_dir):
 
 def activities_without_customer(spark, data_dir):
     return reports.activities_without_customer(warehouse(spark, data_dir))
+
+
+def late_arriving_orders(spark, data_dir):
+    return reports.late_arriving_orders(warehouse(spark, data_dir))
+
+
+def product_price_history(spark, data_dir):
+    return reports.product_price_history(warehouse(spark, data_dir))
+
+
+def customer_version_changes(spark, data_dir):
+    return reports.customer_version_changes(warehouse(spark, data_dir))

@@ -163,3 +163,55 @@ def activities_without_customer(w: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("activities"),
         F.count_distinct("customer_id").alias("customers"),
     )
+
+
+def late_arriving_orders(w: Warehouse, min_days: int = 30) -> DataFrame:
+    """Validated orders first loaded ``min_days`` or more after their order date.
+
+    Late orders land in months whose KPIs were already published, so this
+    lists what a month-end reconciliation has to restate.
+    """
+    o = w.validated("orders")
+    lag = F.datediff(F.to_date("load_timestamp"), F.col("order_date"))
+    return o.select("order_id", "customer_id", "order_date", "total_amount", "load_timestamp", lag.alias("lag_days")).filter(
+        F.col("lag_days") >= min_days
+    )
+
+
+def product_price_history(w: Warehouse) -> DataFrame:
+    """Every validated price change: old and new price per product and batch.
+
+    The type 1 product dimension overwrites prices in place, so the change
+    feed is the only record of earlier prices.
+    """
+    ch = w.changes("products").filter(F.col("_is_update"))
+    old = ch.filter(F.col("_action") == "DELETE").select("product_id", "changed_at", F.col("price").alias("old_price"))
+    new = ch.filter(F.col("_action") == "INSERT").select("product_id", "changed_at", F.col("price").alias("new_price"))
+    return old.join(new, ["product_id", "changed_at"]).filter(~F.col("old_price").eqNullSafe(F.col("new_price")))
+
+
+def customer_version_changes(w: Warehouse) -> DataFrame:
+    """Per customer: versions opened and how often each attribute changed between versions."""
+    from pyspark.sql import Window
+
+    v = w.dim_customers()
+    by_time = Window.partitionBy("customer_id").orderBy("effective_from")
+
+    def changed(c: str):
+        prev = F.lag(c).over(by_time)
+        return F.when(prev.isNotNull() | F.lag("effective_from").over(by_time).isNotNull(), ~F.col(c).eqNullSafe(prev))
+
+    flagged = v.select(
+        "customer_id",
+        "is_current",
+        changed("name").alias("_name"),
+        changed("city").alias("_city"),
+        changed("signup_date").alias("_signup"),
+    )
+    return flagged.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_if(F.col("_name")).alias("name_changes"),
+        F.count_if(F.col("_city")).alias("city_changes"),
+        F.count_if(F.col("_signup")).alias("signup_date_changes"),
+        F.bool_or("is_current").alias("is_current"),
+    )
