@@ -84,7 +84,11 @@ class Warehouse:
 
         def build() -> DataFrame:
             e = ENTITIES[entity]
-            valid = cleanse_rows(self.labelled(entity), e)
+            # Shuffle raw rows on the trimmed key first: the history needs exactly this
+            # partitioning, and parsing then runs in every shuffle partition rather than
+            # in however many splits the raw files have.
+            raw = self.feeds[entity].repartition(F.trim(F.col(e.key)))
+            valid = cleanse_rows(label_rows(raw, e), e)
             events = last_per_batch(valid, e.key, e.value_columns)
             return keyed_history(events, e.key, e.value_columns)
 
