@@ -173,3 +173,10 @@ def test_added_reports(changed):
         ("10", D("100.00"), D("120.00"))]
     got = rows(reports.customer_version_changes(changed), "customer_id", "versions", "city_changes", "is_current")
     assert got == [("1", 2, 1, True), ("2", 1, 0, True), ("4", 1, 0, False), ("5", 1, 0, True)]
+
+
+def test_report_order(golden):
+    assert [r["month"] for r in golden.monthly_revenue_trends().collect()] == [12, 1, 3]
+    spend = [r["total_spend"] for r in golden.customer_lifetime_value().collect()]
+    assert spend[-1] == D("90000.00") and spend[0] is None
+    assert [r["product_id"] for r in golden.product_performance_analytics().collect()] == ["12", "10", "11"]

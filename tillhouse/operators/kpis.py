@@ -27,6 +27,20 @@ MONEY = "decimal(20,2)"
 TIER_THRESHOLDS = (("PLATINUM", 150000, 3), ("GOLD", 80000, 2), ("SILVER", 30000, 0))
 # Engagement by days since the last activity: (status, at most this many days).
 ENGAGEMENT_THRESHOLDS = (("HIGHLY ACTIVE", 30), ("ACTIVE", 90), ("AT RISK", 180))
+# Report order of each KPI table: (column, descending); descending measures put NULLs first.
+REPORT_ORDER = {
+    "sales_performance_summary": (("year", False), ("month", False)),
+    "monthly_revenue_trends": (("year", False), ("month", False)),
+    "customer_lifetime_value": (("total_spend", True),),
+    "product_performance_analytics": (("total_gross_revenue", True),),
+    "customer_activity_insights": (("total_activities", True),),
+}
+
+
+def in_report_order(name: str, df: DataFrame) -> DataFrame:
+    """Sort a KPI table into its report order (a range-partitioned, distributed sort)."""
+    cols = [F.col(c).desc_nulls_first() if desc else F.col(c).asc() for c, desc in REPORT_ORDER[name]]
+    return df.orderBy(*cols)
 
 
 def order_facts(fact: DataFrame) -> DataFrame:

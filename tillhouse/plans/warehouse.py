@@ -168,19 +168,24 @@ class Warehouse:
     # KPIs -------------------------------------------------------------------
 
     def sales_performance_summary(self) -> DataFrame:
-        return kpis.sales_performance_summary(self.fact_sales(), self.dim_date())
+        df = kpis.sales_performance_summary(self.fact_sales(), self.dim_date())
+        return kpis.in_report_order("sales_performance_summary", df)
 
     def monthly_revenue_trends(self) -> DataFrame:
-        return kpis.monthly_revenue_trends(self.fact_sales(), self.dim_date())
+        df = kpis.monthly_revenue_trends(self.fact_sales(), self.dim_date())
+        return kpis.in_report_order("monthly_revenue_trends", df)
 
     def customer_lifetime_value(self) -> DataFrame:
-        return kpis.customer_lifetime_value(self.dim_customers(), self.fact_sales(), self.as_of)
+        df = kpis.customer_lifetime_value(self.dim_customers(), self.fact_sales(), self.as_of)
+        return kpis.in_report_order("customer_lifetime_value", df)
 
     def product_performance_analytics(self) -> DataFrame:
-        return kpis.product_performance_analytics(self.dim_products(), self.fact_sales())
+        df = kpis.product_performance_analytics(self.dim_products(), self.fact_sales())
+        return kpis.in_report_order("product_performance_analytics", df)
 
     def customer_activity_insights(self) -> DataFrame:
-        return kpis.customer_activity_insights(self.dim_customers(), self.dim_user_activity(), self.as_of)
+        df = kpis.customer_activity_insights(self.dim_customers(), self.dim_user_activity(), self.as_of)
+        return kpis.in_report_order("customer_activity_insights", df)
 
     def kpi(self, name: str) -> DataFrame:
         return getattr(self, name)()
