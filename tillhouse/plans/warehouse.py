@@ -84,10 +84,11 @@ class Warehouse:
 
         def build() -> DataFrame:
             e = ENTITIES[entity]
-            # Shuffle raw rows on the trimmed key first: the history needs exactly this
-            # partitioning, and parsing then runs in every shuffle partition rather than
-            # in however many splits the raw files have.
-            raw = self.feeds[entity].repartition(F.trim(F.col(e.key)))
+            # Exact repeated deliveries never change a merge: collapse them first, which a
+            # hash aggregate does map-side, so a line delivered many times stays cheap.
+            # Then shuffle on the trimmed key, the partitioning the history needs, so that
+            # parsing runs in every shuffle partition rather than in the raw file splits.
+            raw = self.feeds[entity].distinct().repartition(F.trim(F.col(e.key)))
             valid = cleanse_rows(label_rows(raw, e), e)
             events = last_per_batch(valid, e.key, e.value_columns)
             return keyed_history(events, e.key, e.value_columns)
