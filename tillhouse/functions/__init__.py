@@ -13,6 +13,7 @@ from tillhouse.functions.calendar import (
     day_name,
     days_between,
     is_weekend,
+    local_timestamp,
     month_boundaries_between,
     round_half_away,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "day_name",
     "days_between",
     "is_weekend",
+    "local_timestamp",
     "month_boundaries_between",
     "round_half_away",
 ]

@@ -34,3 +34,12 @@ def round_half_away(c: Column, scale: int = 2, type_name: str = "decimal(20,2)")
     result keeps only six decimals).
     """
     return F.round(c, scale).cast(type_name)
+
+
+def local_timestamp(value) -> Column:
+    """A ``timestamp_ntz`` literal built from its text, independent of any time zone.
+
+    A Python ``datetime`` literal passes through the Python and session time
+    zones on its way to a local timestamp; going through ISO text does not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import local_timestamp
 from tillhouse.operators.changes import classify_changes, snapshot_diff
 from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
@@ -113,7 +114,7 @@ def classify_customer_changes(spark, data_dir):
 def snapshot_diff_customers(spark, data_dir):
     w = warehouse(spark, data_dir)
     values = ("name", "city", "signup_date")
-    before = history_as_of(w.history("customers"), F.lit(SNAPSHOT_CUTOFF).cast("timestamp_ntz"))
+    before = history_as_of(w.history("customers"), local_timestamp(SNAPSHOT_CUTOFF))
     return snapshot_diff(before, w.validated("customers"), "customer_id", values)
 
 
