@@ -218,5 +218,5 @@ def keep_one_per_component(documents: DataFrame, size: int = 5, percent: int = 8
     Documents without words have no duplicates and stay; so do rows with a null id.
     """
     parts = shingle_components(documents, size, percent)
-    dropped = parts.where("component_id <> doc_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    dropped = materialize(parts.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
+    return documents.join(small_or_shuffled(dropped), "doc_id", "left_anti").select(documents.columns)
