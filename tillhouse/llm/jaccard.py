@@ -6,7 +6,9 @@ groups, and two uses are made of the groups:
 * **Finding clusters.**  Sets that reach the threshold differ in few shingles.  With more
   groups than possible differences, at least one group has the same content in both, so
   texts are joined on group contents.  Groups with equal content link texts to clusters
-  that no qualifying pair can cross.
+  that no qualifying pair can cross.  Passages that many texts share would join
+  unrelated texts, so shingles known to be common are left out of the contents; equal groups
+  stay equal without them.
 * **Searching a cluster.**  Each text is a point: its shingle count per group.  Points
   are packed into an R-tree; the summed coordinate minima of two boxes bound the overlap of
   any pair inside, and only surviving pairs are verified on the full sets.
@@ -32,7 +34,10 @@ BLOCK_ROWS = 2048
 BLOCK_SHINGLES = 4_000_000
 _LEAF = 32
 _COORDINATES = 32
-_SPARE = 2  # groups beyond the differences, so that an empty group is rarely needed
+COMMON = 1_000_000
+_OFTEN = 4  # texts among those of _COUNTED shingles
+_COUNTED = 4_000_000
+_SPARE = 16  # one group in so many is added to the differences, so that an empty group is rarely needed
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -59,25 +64,75 @@ def size_classes(n: int, percent: int) -> Iterator[tuple[int, int]]:
         low = after
 
 
-def group_keys(s: np.ndarray, percent: int) -> np.ndarray:
-    """One key per group content; sets that reach the threshold share at least one."""
+def group_keys(s: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """One key per group content; sets that reach the threshold share at least one.
+
+    ``common`` (sorted) may be any set of shingles.  Of ``k`` groups, ``must`` at least agree.  If
+    fewer have no rare shingle, an agreeing one has some, and its rare content is its key.
+    Otherwise, the groups without rare shingles have their whole content as a further key.
+    """
+    at = np.minimum(np.searchsorted(common, s), max(len(common) - 1, 0))
+    rare = common[at] != s if len(common) else np.ones(len(s), bool)
+    own = wd.mix(s)
+    sums = np.zeros((2, len(s) + 1), np.uint64)
+    np.cumsum(np.where(rare, own, np.uint64(0)), out=sums[0, 1:])
+    np.cumsum(own, out=sums[1, 1:])
     out = []
     for low, differences in size_classes(len(s), percent):
-        k = differences + 1 + (_SPARE if differences else 0)
+        k = differences + 1 + (2 + differences // _SPARE if differences else 0)
+        must = k - differences
         group = ((s >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)  # ascending, as s is sorted
         edges = np.searchsorted(group, np.arange(k + 1, dtype=np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(wd.mix(s), dtype=np.uint64)])
-        content = sums[edges[1:]] - sums[edges[:-1]]
-        filled = edges[1:] > edges[:-1]
-        if (~filled).sum() < k - differences:  # fewer empty groups than groups that must agree
-            content = content[filled]
-            ids = np.flatnonzero(filled)
-        else:
-            ids = np.arange(k)
-        out.append(wd.mix(content + wd.mix(ids.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(low))))
+        scarce, whole = sums[:, edges[1:]] - sums[:, edges[:-1]]
+        name = wd.mix(np.arange(k, dtype=np.uint64) * np.uint64(1 << 32) + np.uint64(low))
+        out.append(wd.mix(scarce + name)[scarce != 0])
+        if (scarce == 0).sum() >= must:
+            rest = scarce == 0
+            if (whole == 0).sum() < must:
+                rest &= whole != 0
+            out.append(wd.mix(whole + name + np.uint64(1))[rest])
     return np.concatenate(out) if out else np.empty(0, np.uint64)
 
 
+def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
+    """Hashes of shingles that occur in many different texts, at most ``COMMON`` of the most frequent.
+
+    They only serve to tell texts apart sooner: results don't depend on which are found.
+    """
+
+    def count(batches):
+        held, total, seen = [], 0, set()
+
+        def often() -> pa.RecordBatch:
+            own, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.record_batch([pa.array(own[n >= _OFTEN].view(np.int64)), pa.array(n[n >= _OFTEN])], ["shingle", "n"])
+
+        for batch in wd.slices(batches):
+            for s in _sets(batch["text"], size):
+                if (mark := (len(s), _digest(s))) not in seen:
+                    seen.add(mark)
+                    held.append(s)
+                    total += len(s)
+            if total > _COUNTED:
+                yield often()
+                held, total = [], 0
+        if total:
+            yield often()
+
+    counted = docs.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    counted = materialize(counted, "common-shingles")
+    levels = counted.groupBy(F.floor(F.log2("n") * 4).alias("level")).count().orderBy(F.desc("level")).collect()
+    least, room = None, COMMON
+    for level, n in levels:
+        if (room := room - n) < 0:
+            break
+        least = level
+    if least is None:
+        return np.empty(0, np.uint64)
+    rows = counted.where(F.floor(F.log2("n") * 4) >= least).select("shingle").toArrow()
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
+
+
 def _tree_join(counts: np.ndarray, n: np.ndarray, sets: list[np.ndarray], part: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links between the points that join different parts; pairs of one part need no check.
 
@@ -120,6 +175,8 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80, i
     """
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), "text")
 
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(docs, size))
+
     def summarize(batches):
         for batch in wd.slices(batches):
             sets = _sets(batch["text"], size)
@@ -136,7 +193,7 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80, i
                 if doc is None or not len(s) or (mark := (len(s), _digest(s))) in seen:
                     continue
                 seen.add(mark)
-                own.append(group_keys(s, percent))
+                own.append(group_keys(s, common.value, percent))
                 ids.append(np.full(len(own[-1]), doc, np.int64))
             if ids:
                 yield pa.record_batch([pa.array(np.concatenate(own).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
