@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontaminate, jaccard, language, packing, privacy
+from tillhouse.llm import decontaminate, jaccard, language, lattice, licenses, packing, pages, privacy, scoring
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,6 +19,36 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of all embeddings whose cosine is at least 0.95."""
+    return lattice.vector_links(_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return pages.extract_pages(_table(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and notices in every document; the score is 1 for a whole notice and 0.5 for a name alone."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    named = F.filter("matches", lambda m: ~m["notice"])
+    labels = lambda matches: F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+    notice = F.exists("matches", lambda m: m["notice"])
+    return found.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"),
+        F.get(named, F.lit(0))["word"].alias("first_word"), F.get(named, F.size(named) - 1)["word"].alias("last_word"),
+        labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.when(notice, 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
+    )
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each document fits a masked language model of all documents."""
+    docs = _table(spark, data_dir, "documents")
+    return scoring.score_documents(docs, scoring.train(docs))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage that a document shares with a benchmark item, word substitutions allowed."""
     return decontaminate.benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
@@ -48,5 +78,5 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = privacy.find_private_spans(_table(spark, data_dir, "documents"))
     fixed = F.filter("spans", lambda s: s["fixed"])
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(fixed, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in privacy.FORMATS]
-    return found.select("doc_id", *counts, F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, privacy.FORMATS), F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
