@@ -37,7 +37,6 @@ _COORDINATES = 32
 COMMON = 1_000_000
 _OFTEN = 4  # texts among those of _COUNTED shingles
 _COUNTED = 4_000_000
-_SPARE = 16  # one group in so many is added to the differences, so that an empty group is rarely needed
 
 
 def _sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -54,10 +53,11 @@ def size_classes(n: int, percent: int) -> Iterator[tuple[int, int]]:
     """The classes of sets of ``n`` shingles, each with the most differences of a qualifying pair in it.
 
     A class begins at one size and reaches so far that the partners of its smaller sizes are in it too.
+    Classes are narrower for lower thresholds, which allow more differences.
     """
     low = 1
     while low <= n:
-        after = max(low + 1, low * 8 // 5)
+        after = max(low + 1, low + low * max(10, 4 * percent - 280) // 100)
         largest = (after - 1) * 100 // percent
         if n <= largest:
             yield low, (after - 1 + largest) * (100 - percent) // (100 + percent)
@@ -79,7 +79,8 @@ def group_keys(s: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     np.cumsum(own, out=sums[1, 1:])
     out = []
     for low, differences in size_classes(len(s), percent):
-        k = differences + 1 + (2 + differences // _SPARE if differences else 0)
+        # Further groups, three times as many as will be empty, so that an empty one is rarely needed.
+        k = differences + 1 + (2 + int(3 * differences * np.exp(-low / differences)) if differences else 0)
         must = k - differences
         group = ((s >> np.uint64(32)) * np.uint64(k)) >> np.uint64(32)  # ascending, as s is sorted
         edges = np.searchsorted(group, np.arange(k + 1, dtype=np.uint64))
