@@ -28,12 +28,13 @@ TIER_THRESHOLDS = (("PLATINUM", 150000, 3), ("GOLD", 80000, 2), ("SILVER", 30000
 # Engagement by days since the last activity: (status, at most this many days).
 ENGAGEMENT_THRESHOLDS = (("HIGHLY ACTIVE", 30), ("ACTIVE", 90), ("AT RISK", 180))
 # Report order of each KPI table: (column, descending); descending measures put NULLs first.
+# The id comes last so that equal measures, such as those of all unsold products, sort in many tasks.
 REPORT_ORDER = {
     "sales_performance_summary": (("year", False), ("month", False)),
     "monthly_revenue_trends": (("year", False), ("month", False)),
-    "customer_lifetime_value": (("total_spend", True),),
-    "product_performance_analytics": (("total_gross_revenue", True),),
-    "customer_activity_insights": (("total_activities", True),),
+    "customer_lifetime_value": (("total_spend", True), ("customer_key", False)),
+    "product_performance_analytics": (("total_gross_revenue", True), ("product_key", False)),
+    "customer_activity_insights": (("total_activities", True), ("customer_key", False)),
 }
 
 

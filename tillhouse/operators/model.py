@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions import day_name, is_weekend
 from tillhouse.operators.history import (
     INSERT,
-    DELETE,
     KIND,
     LAST_CHANGED,
     NEXT_TIME,
@@ -48,7 +47,6 @@ FACT_VALUES = (
     "activity_type",
     "gross_amount",
 )
-FACT_COLUMNS = ("fact_order_key", *FACT_VALUES, "created_at", "updated_at")
 
 
 def customer_versions(history: DataFrame, start_after: int = 0, existing: DataFrame | None = None) -> DataFrame:
@@ -210,8 +208,8 @@ def dim_user_activity(keyed: DataFrame) -> DataFrame:
 def fact_events(
     item_changes: DataFrame,
     order_intervals: DataFrame,
-    versions: DataFrame,
-    products: DataFrame,
+    versions: DataFrame | None = None,
+    products: DataFrame | None = None,
 ) -> DataFrame:
     """Fact writes and deletes caused by item changes, one winner per (fact key, batch).
 
@@ -221,68 +219,60 @@ def fact_events(
     ``ORD-<order_id>-<order_item_id>``; the line carries the whole order's
     total, the customer's current version key and the product's key and
     price at that batch (NULL when unknown), and gross = quantity x price.
+    Reports that need no customer or product columns leave ``versions`` or
+    ``products`` out, which leaves those columns NULL.
     """
-    i = item_changes.alias("i")
-    o = order_intervals.select("order_id", "customer_id", "order_date", "total_amount", "valid_from", "valid_to").alias("o")
-    t = F.col("i.changed_at")
-    paired = i.join(
-        o, (F.col("i.order_id") == F.col("o.order_id")) & within(t, F.col("o.valid_from"), F.col("o.valid_to")), "inner"
-    ).select(
-        F.col("i.order_item_id").alias("order_item_id"),
-        F.col("i.order_id").alias("order_id"),
-        F.col("i.product_id").alias("product_id"),
-        F.col("i.quantity").alias("quantity"),
-        F.col("i._action").alias("_action"),
-        t.alias(TIME),
-        F.col("o.customer_id").alias("customer_id"),
-        F.col("o.order_date").alias("order_date"),
-        F.col("o.total_amount").alias("total_amount"),
+    o = order_intervals.select("order_id", "customer_id", "order_date", "total_amount", "valid_from", "valid_to")
+    t = F.col(TIME)
+    lines = (
+        item_changes.select("order_item_id", "order_id", "product_id", "quantity", "_action", TIME)
+        .join(o.withColumnRenamed("order_id", "_order"), (F.col("order_id") == F.col("_order"))
+              & within(t, F.col("valid_from"), F.col("valid_to")))
+        .drop("_order", "valid_from", "valid_to")
     )
-    fact_key = F.concat(F.lit("ORD-"), F.col("order_id"), F.lit("-"), F.col("order_item_id"))
-    deletes = paired.filter(F.col("_action") == DELETE).select(
-        fact_key.alias("fact_order_key"),
+    # Only new images are looked up: a delete needs no more than its key.
+    written = F.col("_action") == INSERT
+    customer_key = product_key = F.lit(None).cast("bigint")
+    price = F.lit(None).cast("decimal(10,2)")
+    if versions is not None:
+        v = versions.select(F.col("customer_id").alias("_customer"), "customer_key", "effective_from", "effective_to")
+        lines = lines.join(
+            v,
+            written & (F.col("customer_id") == F.col("_customer"))
+            & within(t, F.col("effective_from"), F.col("effective_to")),
+            "left",
+        )
+        customer_key = F.col("customer_key")
+    if products is not None:
+        p = products.select(F.col("product_id").alias("_product"), "product_key", "price", "valid_from", "valid_to")
+        lines = lines.join(
+            p,
+            written & (F.col("product_id") == F.col("_product")) & within(t, F.col("valid_from"), F.col("valid_to")),
+            "left",
+        )
+        product_key, price = F.col("product_key"), F.col("price")
+    null = F.lit(None)
+    events = lines.select(
+        F.concat(F.lit("ORD-"), F.col("order_id"), F.lit("-"), F.col("order_item_id")).alias("fact_order_key"),
         TIME,
-        F.lit(DELETE).alias("_action"),
-        F.lit(0).alias("_seq"),
+        "_action",
+        written.cast("int").alias("_seq"),
+        F.col("order_item_id").alias("_item"),
+        "order_id",
+        customer_key.alias("customer_key"),
+        product_key.alias("product_key"),
+        "order_date",
         "order_item_id",
-    )
-    writes = paired.filter(F.col("_action") == INSERT).alias("w")
-    v = versions.select("customer_id", "customer_key", "effective_from", "effective_to").alias("v")
-    p = products.select("product_id", "product_key", "price", "valid_from", "valid_to").alias("p")
-    wt = F.col(f"w.{TIME}")
-    writes = writes.join(
-        v,
-        (F.col("w.customer_id") == F.col("v.customer_id")) & within(wt, F.col("v.effective_from"), F.col("v.effective_to")),
-        "left",
-    ).join(
-        p,
-        (F.col("w.product_id") == F.col("p.product_id")) & within(wt, F.col("p.valid_from"), F.col("p.valid_to")),
-        "left",
-    )
-    null = F.lit(None)
-    writes = writes.select(
-        F.concat(F.lit("ORD-"), F.col("w.order_id"), F.lit("-"), F.col("w.order_item_id")).alias("fact_order_key"),
-        wt.alias(TIME),
-        F.lit(INSERT).alias("_action"),
-        F.lit(1).alias("_seq"),
-        F.col("w.order_id").alias("order_id"),
-        F.col("v.customer_key").alias("customer_key"),
-        F.col("p.product_key").alias("product_key"),
-        F.col("w.order_date").alias("order_date"),
-        F.col("w.order_item_id").alias("order_item_id"),
-        F.col("w.quantity").alias("quantity"),
-        F.col("w.total_amount").alias("total_amount"),
+        "quantity",
+        "total_amount",
         F.lit("ORDER").alias("record_type"),
         null.cast("string").alias("activity_id"),
         null.cast("timestamp_ntz").alias("activity_time"),
         null.cast("string").alias("activity_type"),
-        (F.col("w.quantity") * F.col("p.price")).cast("decimal(10,2)").alias("gross_amount"),
+        (F.col("quantity") * price).cast("decimal(10,2)").alias("gross_amount"),
     )
-    events = writes.unionByName(deletes, allowMissingColumns=True)
     # Within a batch the delete of an old image comes before the write of a new one.
-    last = last_per_batch(events.withColumn("_item", F.col("order_item_id")), "fact_order_key",
-                          [*FACT_VALUES, "_seq", "_item"], order=("_seq", "_item"))
-    return last.drop("_seq", "_item")
+    return last_per_batch(events, "fact_order_key", FACT_VALUES, order=("_seq", "_item"))
 
 
 def fact_history(events: DataFrame, prior: DataFrame | None = None) -> DataFrame:
@@ -316,7 +306,6 @@ def fact_changes(history: DataFrame) -> DataFrame:
 __all__ = [
     "CUSTOMER_VALUES",
     "FACT_VALUES",
-    "FACT_COLUMNS",
     "customer_versions",
     "close_all_versions",
     "product_runs",

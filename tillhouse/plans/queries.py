@@ -21,11 +21,10 @@ from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
 from tillhouse.operators.kpis import count_by
 from tillhouse.operators.validation import ENTITIES, cleanse_rows
-from tillhouse.plans import batch, reports
+from tillhouse.plans import analysis, batch, loading, reports
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import new_scratch_dir
 from tillhouse.sources.feeds import read_feeds
-from tillhouse.sources.landing import parse_landing_lines
 from tillhouse.sources.tables import TableStore
 
 AS_OF = dt.date(2025, 4, 1)
@@ -206,22 +205,41 @@ def warehouse_batch_run(spark, data_dir):
 
 
 def truncate_validated_customers(spark, data_dir):
+    """Load the customers alone, then empty them; the change rows this emits."""
     store = _store(spark, "warehouse")
-    batch.run_batch(read_feeds(spark, data_dir), store, AS_OF, write_raw=False)
+    w = batch.warehouse_over_store(read_feeds(spark, data_dir), store, AS_OF)
+    store.write(w.validated("customers"), "validated", "validated_customers")
+    store.write(w.dim_customers(), "curated", "dim_customers_history")
     return batch.truncate_validated_customers(store, TRUNCATE_AT)
 
 
 def warehouse_reset(spark, data_dir):
+    """Run everything, landed files included, then empty it all; row counts per emptied table."""
     store = _store(spark, "warehouse")
-    batch.run_batch(read_feeds(spark, data_dir), store, AS_OF)
+    loading.process_landed_files(read_feeds(spark, data_dir), _landing_lines(spark, data_dir), store, AS_OF)
     return batch.reset_warehouse(store)
 
 
 # Landing -----------------------------------------------------------------------
 
+def _landing_lines(spark, data_dir, table="landing_lines"):
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
 def load_landing_files(spark, data_dir):
-    lines = spark.read.parquet(f"{data_dir.rstrip('/')}/landing_lines.parquet")
-    return parse_landing_lines(lines).drop("landed_at")
+    """Load the landed files into a fresh store; the rows they left there."""
+    return loading.load_landed_files(_store(spark, "landing"), _landing_lines(spark, data_dir))
+
+
+def landed_files_to_warehouse(spark, data_dir):
+    """Fact rows changed by loading the landed files after everything else."""
+    store = _store(spark, "warehouse")
+    return loading.process_landed_files(read_feeds(spark, data_dir), _landing_lines(spark, data_dir), store, AS_OF)
+
+
+def landing_to_raw_reconciliation(spark, data_dir):
+    lines = _landing_lines(spark, data_dir, "landing_archive")
+    return analysis.landing_to_raw_reconciliation(lines, read_feeds(spark, data_dir))
 
 
 # Parsing and quality reports ----------------------------------------------------
@@ -288,3 +306,37 @@ def product_price_history(spark, data_dir):
 
 def customer_version_changes(spark, data_dir):
     return reports.customer_version_changes(warehouse(spark, data_dir))
+
+
+# Analyses -----------------------------------------------------------------------
+
+def customer_cohort_retention(spark, data_dir):
+    return analysis.customer_cohort_retention(warehouse(spark, data_dir))
+
+
+def customer_visit_sessions(spark, data_dir):
+    return analysis.customer_visit_sessions(warehouse(spark, data_dir))
+
+
+def products_bought_together(spark, data_dir):
+    return analysis.products_bought_together(warehouse(spark, data_dir))
+
+
+def quarantine_resolution(spark, data_dir):
+    return analysis.quarantine_resolution(warehouse(spark, data_dir))
+
+
+def month_end_restatement(spark, data_dir):
+    return analysis.month_end_restatement(warehouse(spark, data_dir))
+
+
+def fact_sales_backfill(spark, data_dir):
+    """Replace the sales fact by its backfilled form; each line with its difference to the loaded fact."""
+    store = _store(spark, "warehouse")
+    w = batch.warehouse_over_store(read_feeds(spark, data_dir), store, AS_OF)
+    rows = store.write_and_read(analysis.backfilled_facts(w), "work", "fact_sales_backfill")
+    store.write(analysis.as_fact_table(rows), "curated", "fact_sales_lines")
+    return rows.select(
+        "order_item_id", "order_id", "product_id", "customer_id", "customer_from", "order_date", "quantity",
+        "total_amount", "unit_price", "gross_amount", "difference",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import parse_date, parse_money, parse_quantity, parse_timestamp, title_case, trim_spaces
@@ -112,7 +112,7 @@ def orphan_order_items(w: Warehouse) -> DataFrame:
     items = w.validated("order_items").withColumn(
         "fact_order_key", F.concat(F.lit("ORD-"), F.col("order_id"), F.lit("-"), F.col("order_item_id"))
     )
-    missing = items.join(w.fact_sales().select("fact_order_key"), "fact_order_key", "left_anti")
+    missing = items.join(w.fact_sales(lookups=()).select("fact_order_key"), "fact_order_key", "left_anti")
     orders = w.validated("orders").select("order_id", F.lit(True).alias("_has_order"))
     return missing.join(orders, "order_id", "left").select(
         "order_item_id",
@@ -137,7 +137,7 @@ def facts_with_unknown_keys(w: Warehouse) -> DataFrame:
 
 def unsold_products(w: Warehouse) -> DataFrame:
     """Catalogue products with no ORDER fact under their current key."""
-    sold = w.fact_sales().filter(F.col("record_type") == "ORDER").select("product_key").distinct()
+    sold = w.fact_sales(lookups=("products",)).filter(F.col("record_type") == "ORDER").select("product_key").distinct()
     return (
         w.dim_products()
         .join(sold, "product_key", "left_anti")
@@ -147,7 +147,7 @@ def unsold_products(w: Warehouse) -> DataFrame:
 
 def order_revenue_repetition(w: Warehouse) -> DataFrame:
     """How often each order's total is counted in revenue (once per item line)."""
-    f = w.fact_sales().filter(F.col("record_type") == "ORDER")
+    f = w.fact_sales(lookups=("products",)).filter(F.col("record_type") == "ORDER")
     return f.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_lines"),
         F.max("total_amount").alias("order_total"),
@@ -192,8 +192,6 @@ def product_price_history(w: Warehouse) -> DataFrame:
 
 def customer_version_changes(w: Warehouse) -> DataFrame:
     """Per customer: versions opened and how often each attribute changed between versions."""
-    from pyspark.sql import Window
-
     v = w.dim_customers()
     by_time = Window.partitionBy("customer_id").orderBy("effective_from")
 

@@ -42,6 +42,9 @@ KPI_TABLES = (
     "monthly_revenue_trends",
 )
 
+# Dimensions whose keys the sales fact looks up.
+FACT_LOOKUPS = ("customers", "products")
+
 
 def _lazy(name: str, df: DataFrame) -> DataFrame:
     return df
@@ -151,17 +154,25 @@ class Warehouse:
             "order_intervals", lambda: history_intervals(self.history("orders"), e.key, e.value_columns)
         )
 
-    def fact_history(self) -> DataFrame:
+    def fact_history(self, lookups: tuple[str, ...] = FACT_LOOKUPS) -> DataFrame:
+        """History of the sales fact; ``lookups`` names the dimensions whose columns the caller needs."""
+
         def build() -> DataFrame:
             events = model.fact_events(
-                self.changes("order_items"), self.order_intervals(), self.dim_customers(), self.product_intervals()
+                self.changes("order_items"),
+                self.order_intervals(),
+                self.dim_customers() if "customers" in lookups else None,
+                self.product_intervals() if "products" in lookups else None,
             )
             return model.fact_history(events)
 
-        return self._get("fact_history", build, keep=True)
+        if "fact_history" in self._memo:
+            return self._memo["fact_history"]
+        name = "fact_history" if set(lookups) == set(FACT_LOOKUPS) else "_".join(["fact_history_with", *lookups])
+        return self._get(name, build, keep=True)
 
-    def fact_sales(self) -> DataFrame:
-        return self._get("fact_sales", lambda: model.fact_sales(self.fact_history()))
+    def fact_sales(self, lookups: tuple[str, ...] = FACT_LOOKUPS) -> DataFrame:
+        return model.fact_sales(self.fact_history(lookups))
 
     def fact_changes(self) -> DataFrame:
         return self._get("fact_changes", lambda: model.fact_changes(self.fact_history()))

@@ -13,12 +13,16 @@ mode drops different rows depending on the columns it is asked for).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL_TOKENS = ("", "NULL", "null")
 ENTITY_FROM_PATH = r"(?:^|/)incoming/([^/]+)/"
-LOADED_COLUMNS = ("entity", "file_name", "line_no", "field1", "field2", "field3", "field4")
+
+
+def is_loadable() -> Column:
+    """The line is not a header and has exactly four fields."""
+    return (F.col("line_no") > 1) & (F.size(F.split(F.col("line"), ",", -1)) == 4)
 
 
 def parse_landing_lines(lines: DataFrame) -> DataFrame:
@@ -27,8 +31,7 @@ def parse_landing_lines(lines: DataFrame) -> DataFrame:
     Returns ``entity, file_name, line_no, field1..field4`` plus ``landed_at``
     when the input has it.
     """
-    fields = F.split(F.col("line"), ",", -1)
-    data = lines.filter((F.col("line_no") > 1) & (F.col("line") != "") & (F.size(fields) == 4))
+    data = lines.filter(is_loadable())
     parts = F.split(F.col("line"), ",", -1)
 
     def field(i: int):
@@ -84,12 +87,15 @@ def _lines_of_files(files: DataFrame) -> DataFrame:
 
 
 def as_raw_feed(parsed: DataFrame, entity: str, columns: tuple[str, ...]) -> DataFrame:
-    """Loaded lines of one entity as raw feed rows (INSERT changes stamped with the landing time)."""
+    """Loaded lines of one entity as raw feed rows (INSERT changes stamped with the landing time).
+
+    Rows are numbered without the header: line 2 of a file is row 1.
+    """
     rows = parsed.filter(F.col("entity") == entity)
     return rows.select(
         *[F.col(f"field{i + 1}").alias(c) for i, c in enumerate(columns)],
         F.lit("INSERT").alias("_action"),
         F.col("landed_at").alias("changed_at"),
         "file_name",
-        F.col("line_no").alias("file_row"),
+        (F.col("line_no") - 1).alias("file_row"),
     )
