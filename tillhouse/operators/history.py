@@ -12,11 +12,10 @@ Window functions partitioned by the key turn that sequence into
 * the final state, the state as of any time, and validity intervals for
   as-of lookups from other tables.
 
-Because each partition holds only the batches that touched one key, the plan
-is one shuffle on the key (shared with ``last_per_batch``) and scales with
-the data; no batch loop runs on the driver.  A streaming micro-batch uses the same function with the prior
-state of each key passed in as a baseline row, so batch and streaming runs
-produce the same tables.
+All windows share one shuffle on the key (also with ``last_per_batch``), and no
+batch loop runs on the driver.  A streaming micro-batch uses the same function
+with the prior state of each key passed in as a baseline row, so batch and
+streaming runs produce the same tables.
 """
 
 from __future__ import annotations

@@ -21,7 +21,6 @@ FEED_COLUMNS = {
     "user_activity": ("activity_id", "customer_id", "activity_type", "activity_time"),
 }
 FEEDS = tuple(FEED_COLUMNS)
-CHANGE_COLUMNS = ("_action", "changed_at", "file_name", "file_row")
 FEED_SCHEMA_TAIL = "_action string, changed_at timestamp_ntz, file_name string, file_row bigint"
 
 
