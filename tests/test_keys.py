@@ -36,3 +36,14 @@ def test_rank_matches_window_rank(spark):
         assert got == {r["id"]: r["r"] for r in want_all.collect()}
         got = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", group=["cat"], num_partitions=parts).collect()}
         assert got == {r["id"]: r["r"] for r in want_cat.collect()}
+
+
+def test_rank_leaves_nulls_spread_and_can_put_them_last(spark):
+    df = spark.range(0, 400, 1, 4).select("id", F.when(F.col("id") % 100 == 0, F.col("id")).alias("v"))
+    ranked = rank_desc(df, "v", "r")
+    nulls = ranked.filter("v IS NULL")
+    assert [tuple(x) for x in nulls.select("r").distinct().collect()] == [(1,)]
+    assert nulls.select(F.spark_partition_id()).distinct().count() == 4
+    assert sorted(r.r for r in ranked.filter("v IS NOT NULL").collect()) == [397, 398, 399, 400]
+    last = rank_desc(df, "v", "r", nulls_first=False)
+    assert sorted({r.r for r in last.collect()}) == [1, 2, 3, 4, 5]

@@ -78,16 +78,27 @@ def rank_desc(
 
     With ``nulls_first`` NULL values rank before every number, so all of them
     share rank 1.  Equivalent to ``rank() over (partition by group order by
-    value desc nulls first)`` but safe for a group holding most rows.
+    value desc nulls first)``.  NULLs get their rank from counts and stay in the
+    partitions they are in, so they may be most of the rows; rows that share
+    one number are ranked in one task.
     """
     v = F.col(value)
-    ordering = v.desc_nulls_first() if nulls_first else v.desc_nulls_last()
-    order_cols = [F.col(g) for g in group] + [ordering]
-    ranged = _ranged(rows, order_cols, num_partitions)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    numbers, nulls = rows.filter(v.isNotNull()), rows.filter(v.isNull())
+    ranged = _ranged(numbers, [F.col(g) for g in group] + [v.desc()], num_partitions)
     local = ranged.withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid", *group).orderBy(ordering)
-    local = local.withColumn("_local_rank", F.rank().over(within))
-    ranked = _with_offsets(local, list(group))
-    return ranked.withColumn(rank_name, (F.col("_offset") + F.col("_local_rank")).cast("bigint")).drop(
-        "_pid", "_local_rank", "_offset"
-    )
+    within = Window.partitionBy("_pid", *group).orderBy(v.desc())
+    ranked = _with_offsets(local.withColumn("_local_rank", F.rank().over(within)), group)
+    ranked = ranked.withColumn(rank_name, F.col("_offset") + F.col("_local_rank")).drop("_pid", "_local_rank", "_offset")
+
+    # Those that rank first push the others back by their number.
+    first, second = (nulls, ranked) if nulls_first else (numbers, nulls.withColumn(rank_name, F.lit(1)))
+    ahead = first.groupBy(*group).agg(F.count(F.lit(1)).alias("_ahead"))
+    if group:
+        second = second.join(ahead, list(group), "left")
+    else:
+        second = second.withColumn("_ahead", ahead.scalar())
+    second = second.withColumn(rank_name, F.col(rank_name) + F.coalesce("_ahead", F.lit(0))).drop("_ahead")
+    first = nulls.withColumn(rank_name, F.lit(1)) if nulls_first else ranked
+    return second.unionByName(first).withColumn(rank_name, F.col(rank_name).cast("bigint"))
