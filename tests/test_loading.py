@@ -31,6 +31,13 @@ def test_files_load_once_and_again_after_a_reset(spark, scratch):
     assert loading.load_landed_files(store, landed(spark, first)).count() == 1
 
 
+def test_rows_of_a_landed_file_share_an_output_file(spark, scratch):
+    files = {f"incoming/orders/d/{i}.csv": ["h", *["1,2,3,4"] * 20] for i in range(10)}
+    rows = loading.load_landed_files(TableStore(spark, str(scratch)), landed(spark, files).repartition(4))
+    written = rows.select("file_name", "_metadata.file_path").distinct()
+    assert rows.count() == 200 and written.count() == 10
+
+
 def test_landed_rows_change_facts_as_the_last_batch(spark, scratch):
     rows = {
         "orders": batch_rows("orders", [("100", "1", "2024-02-28", "50")], T0),

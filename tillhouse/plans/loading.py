@@ -22,13 +22,14 @@ COLUMNS = ("entity", "file_name", "line_no", "field1", "field2", "field3", "fiel
 def load_landed_files(store: TableStore, lines: DataFrame) -> DataFrame:
     """Append the rows of files not loaded before; returns all rows loaded so far.
 
-    The loaded rows are also the record of loaded file names, so rows and
-    record are committed by one write: after a stop at any point, the next
-    run loads exactly the files that are missing.  A copy under another name
-    is another file.
+    The loaded rows are also the record of loaded file names.  All rows of a
+    landed file go to one output file, so a write that stops while committing
+    leaves each landed file whole or missing, and the next run loads the
+    missing ones.  A copy under another name is another file.
     """
     known = store.read(*LANDED) if store.exists(*LANDED) else None
-    store.write(parse_landing_lines(new_files_only(lines, known)).select(*COLUMNS), *LANDED, mode="append")
+    rows = parse_landing_lines(new_files_only(lines, known)).select(*COLUMNS)
+    store.write(rows.repartition("file_name"), *LANDED, mode="append")
     return store.read(*LANDED)
 
 
