@@ -41,3 +41,15 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert [got[i].component_id for i in range(len(x))] == top.tolist()
     assert all(got[1000 + i][1:] == (0, 1000 + i, True) for i in range(len(odd)))
     assert lattice.vector_links(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [2048, 300])
+def test_pairs_between_many_unrelated_vectors_of_a_cell(spark, monkeypatch, block):
+    monkeypatch.setattr(lattice, "BLOCK_ROWS", block)
+    rng = np.random.default_rng(7)
+    topic = rng.normal(size=384)
+    first = topic + 0.4 * rng.normal(size=(400, 384))
+    v = np.concatenate([first, first + 0.08 * rng.normal(size=first.shape)])
+    df = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.vector_links(df).collect()}
+    assert got == {i: (1, i % 400) for i in range(800)}

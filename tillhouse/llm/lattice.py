@@ -3,8 +3,9 @@
 In each of several tables, a vector is projected at random to a few eight-dimensional points, and
 each point is decoded to the nearest point of the E8 lattice.  The decoded points together name a
 cell; the neighbouring cells, in which one point takes the nearest alternative, are probed too.
-Vectors that meet in a cell are verified by cosine.  Verified links form components, and inside
-each component all pairs are compared in blocks, which counts every link of its members.
+Vectors that meet in a cell are compared by cosine: first each with two others, which joins most
+of what belongs together, then all pairs that are still in different components, in blocks.
+Inside each final component all pairs are compared in blocks, which counts every link of its members.
 """
 
 from __future__ import annotations
@@ -68,6 +69,19 @@ def _units(vectors: pa.Array) -> np.ndarray:
     return v / np.sqrt((v * v).sum(1, keepdims=True))
 
 
+def _block_pairs(rows: DataFrame, *columns: str) -> DataFrame:
+    """Every row once for each pair (``low``, ``high``) of its group's ``blocks`` in which its ``own`` block takes part."""
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    rows = rows.select(*columns, "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+    return rows.select(*columns, "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
+def _sides(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a pair's low and high block."""
+    own = table["own"].to_numpy()
+    return np.flatnonzero(own == table["low"][0].as_py()), np.flatnonzero(own == table["high"][0].as_py())
+
+
 def vector_links(embeddings: DataFrame, cosine: float = COSINE, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
     """One row per vector: vec_id, n_links, component_id and kept.
 
@@ -89,10 +103,12 @@ def vector_links(embeddings: DataFrame, cosine: float = COSINE, id_column: str =
                 for at in range(0, own.num_rows, _ROWS):
                     part = own.slice(at, _ROWS)
                     keys = cell_keys(_units(part["v"])) + np.uint64(size)
-                    yield pa.record_batch([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(part["id"].to_numpy(), keys.shape[1]))], ["cell", "id"])
+                    starts = np.arange(len(keys) + 1, dtype=np.int32) * keys.shape[1]
+                    yield pa.record_batch([part["id"], pa.ListArray.from_arrays(starts, keys.ravel().view(np.int64))], ["id", "cells"])
 
+    placed = materialize(points.select("id", "v").mapInArrow(cells, "id long, cells array<long>"), "vector-cells")
     in_cell = W.partitionBy("cell").orderBy("id")
-    met = points.select("id", "v").mapInArrow(cells, "cell long, id long").select(
+    met = placed.select("id", F.explode("cells").alias("cell")).select(
         F.col("id").alias("b"),
         F.first("id").over(in_cell.rowsBetween(W.unboundedPreceding, 0)).alias("first"),
         F.lag("id").over(in_cell).alias("last"),
@@ -114,18 +130,33 @@ def vector_links(embeddings: DataFrame, cosine: float = COSINE, id_column: str =
     both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "va", "vb")
     parts = materialize(connected_components(both.mapInArrow(verify, "a long, b long")), "vector-components")
 
+    def join_parts(table: pa.Table) -> pa.Table:
+        """One link for each two components that have any between two blocks of a cell, or within one."""
+        unit, part, ids = _units(table["v"]), table["part"].to_numpy(), table["id"].to_numpy()
+        low, high = _sides(table)
+        a, b = np.nonzero((unit[low] @ unit[high].T >= cosine) & (part[low][:, None] != part[high][None, :]))
+        a, b = low[a], high[b]
+        _, one = np.unique(np.stack([part[a], part[b]], 1), axis=0, return_index=True)
+        return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
+
+    # Up to three vectors in a cell have all been compared.
+    known = placed.join(parts, "id", "left").select("id", F.coalesce("component", "id").alias("part"), F.explode("cells").alias("cell"))
+    crowded = known.groupBy("cell").agg(F.count("*").alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
+    crowded = crowded.where("n > 3 and least < most").select("cell", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"))
+    rows = _block_pairs(known.join(crowded, "cell"), "cell", "id", "part").join(points, "id").withColumn("size", F.size("v"))
+    more = rows.groupBy("cell", "size", "low", "high").applyInArrow(join_parts, "a long, b long")
+    parts = connected_components(parts.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    parts = materialize(parts, "vector-components")
+
     blocks = parts.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    members = parts.join(blocks, "component").join(points, "id").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = members.select("component", "id", "weight", "v", "own", other.alias("other"))
-    members = members.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    members = _block_pairs(parts.join(blocks, "component").join(points, "id"), "component", "id", "weight", "v")
 
     def count(table: pa.Table) -> pa.Table:
         """Links between two blocks of a component, or within one."""
-        unit, weight, own = _units(table["v"]), table["weight"].to_numpy(), table["own"].to_numpy()
-        low, high = np.flatnonzero(own == table["low"][0].as_py()), np.flatnonzero(own == table["high"][0].as_py())
+        unit, weight = _units(table["v"]), table["weight"].to_numpy()
+        low, high = _sides(table)
         near = unit[low] @ unit[high].T >= cosine
-        links = np.zeros(len(own), np.int64)
+        links = np.zeros(len(unit), np.int64)
         if table["low"][0] == table["high"][0]:
             np.fill_diagonal(near, False)
         else:
