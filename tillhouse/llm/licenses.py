@@ -21,22 +21,56 @@ from tillhouse.llm import words as wd
 # Names that count wherever their words stand next to each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices of common licences; each begins with two mandatory words.
+_MIT = """permission is hereby granted free of charge to any person obtaining a copy of {6} and associated documentation files
+[the software] to deal in {6} without restriction including without limitation the rights to use copy modify merge publish distribute
+sublicense and or sell copies of {6} and to permit persons to whom {6} is furnished to do so subject to the following conditions
+[1] the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of {6}
+[2] {6} is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+fitness for a particular purpose and noninfringement in no event shall {12} be liable for any claim damages or other liability
+whether in an action of contract tort or otherwise arising from out of or in connection with {6} or the use or other dealings in"""
+
+_ISC_GRANT = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
+_ISC_NOTICE = "provided that the above copyright notice and this permission notice appear in all copies"
+_ISC_END = """the software is provided as is and {12} [disclaims] [disclaim] all warranties with regard to this software including all implied
+warranties of merchantability and fitness in no event shall {12} be liable for any special direct indirect or consequential damages
+or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious action
+arising out of or in connection with the use or performance of this software"""
+
+_BSD = """redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+[1] [a] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+[2] [b] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+in the documentation and or other materials provided with the distribution"""
+_BSD_ADVERTISING = """[3] [c] all advertising materials mentioning features or use of this software must display the following acknowledgement
+this product includes software developed by {20}"""
+_BSD_NAMES = """[3] [4] [c] [d] neither the name of {12} [nor the names of its contributors] may be used to endorse or promote products
+derived from this software without specific prior written permission"""
+_BSD_END = """this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties
+of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental
+special exemplary or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits
+or business interruption however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise
+arising in any way out of the use of this software even if advised of the possibility of such damage"""
+
+_CC_VERSION = "[1] [2] [3] [4] [0] [5] [generic] [unported] [international] license"
+
+# Notices and whole texts of common licences; each begins with two mandatory words.
 TEMPLATES = (
     ("apache-2.0", "licensed under the apache license [version] 2 [0]"),
     ("apache-2.0", "you may not use this [file] [software] [work] except in compliance with the license you may obtain a copy of the license at"),
     ("mit", "released under the [terms of the] mit license"),
     ("mit", "licensed under the [terms of the] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of {6} and associated documentation files [the software] to deal in {6} without restriction"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("mit", _MIT),
+    ("isc", f"{_ISC_GRANT} {_ISC_NOTICE} {_ISC_END}"),
+    ("0bsd", f"{_ISC_GRANT} {_ISC_END}"),
+    ("bsd", f"{_BSD} {_BSD_END}"),
+    ("bsd", f"{_BSD} {_BSD_NAMES} {_BSD_END}"),
+    ("bsd", f"{_BSD} {_BSD_ADVERTISING} {_BSD_NAMES} {_BSD_END}"),
     ("gpl", "licensed under the [terms of the] gnu general public license"),
     ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("lgpl", "under the terms of the gnu lesser general public license"),
     ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
     ("cc-by-nc", "licensed under [a] [the] cc by nc"),
-    ("cc-by-nc", "licensed under [a] [the] creative commons attribution noncommercial {1} [international] license"),
-    ("cc-by", "licensed under [a] [the] creative commons attribution {1} international license"),
+    ("cc-by-nc", f"licensed under [a] [the] creative commons attribution noncommercial {_CC_VERSION}"),
+    ("cc-by", f"licensed under [a] [the] creative commons attribution {_CC_VERSION}"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
 )
 
