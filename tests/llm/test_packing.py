@@ -29,12 +29,11 @@ def test_fullest_equals_all_multisets():
 
 
 def test_same_ids_as_tokenizers(tokenizer_file):
-    odd = ["", " ", "  a  b\n\n c \t", "it's we'LL 'tis", "ünï çödé ß 漢字 🙂🙂", "1234 5,6.7", "x" * 5000, " a 　b ", "<|endoftext|> a", "a\r\n \r\n", "é ‍﻿", "\x00\x1c\x85 a"]
+    odd = ["", " ", "  a  b\n\n c \t", "it's we'LL 'tis", "ünï çödé ß 漢字 🙂🙂", "1234 5,6.7", "x" * 5000, " a 　b ", "<|endoftext|> a", "a  <|endoftext|><|endoftext|>  b <|endoftext|", "a\r\n \r\n", "é ‍﻿", "\x00\x1c\x85 a"]
     t = Tokenizer.from_file(tokenizer_file)
-    t.encode_special_tokens = True
     with open(tokenizer_file, encoding="utf-8") as f:
         own = packing.byte_bpe(f.read())
-    assert [own.encode_ordinary(x) for x in odd] == [x.ids for x in t.encode_batch(odd, add_special_tokens=False)]
+    assert [own.encode(x, allowed_special="all") for x in odd] == [x.ids for x in t.encode_batch(odd, add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("capacity, pool", [(2048, 4096), (64, 40)])
@@ -42,7 +41,7 @@ def test_round_trip(spark, tokenizer_file, monkeypatch, capacity, pool):
     monkeypatch.setattr(packing, "POOL", pool)
     monkeypatch.setattr(packing, "_RESERVE", pool // 8)
     rng = random.Random(6)
-    texts = [None, "", "word", "long text " * 9000] + [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 5) for _ in range(rng.randrange(400))) for _ in range(300)]
+    texts = [None, "", "word", "one<|endoftext|> two", "long text " * 9000] + [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 5) for _ in range(rng.randrange(400))) for _ in range(300)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as start", "2 as ids")
     rows = packing.pack_documents(df.repartition(2), tokenizer_file, capacity).collect()
     t = Tokenizer.from_file(tokenizer_file)

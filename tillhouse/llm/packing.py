@@ -36,16 +36,16 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 def byte_bpe(definition: str) -> tiktoken.Encoding:
     """An encoder for the text of a byte-level BPE ``tokenizer.json`` whose ids follow merge order.
 
-    It gives the ids that the tokenizers library gives, several times faster.  Strings of
-    special tokens are ordinary text.
+    With all special tokens allowed, it gives the ids that the tokenizers library gives, several
+    times faster.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     spec = json.loads(definition)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def fullest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -157,7 +157,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = CA
         return pa.record_batch([*(pa.array(c, pa.int64()) for c in numbers), pa.array([x.tobytes() for x in ids], pa.binary())], names)
 
     def pack(batches):
-        encode: Callable = byte_bpe(definition.value).encode_ordinary
+        encode: Callable = functools.partial(byte_bpe(definition.value).encode, allowed_special="all")
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         rows, size = [], 0
         for batch in wd.slices(batches):
