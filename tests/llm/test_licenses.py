@@ -72,7 +72,7 @@ def test_places_in_documents(spark):
         None, "", "MIT License, the mit\nlicense; mit licenses. Apache--License", "mit", "license",
         MIT.replace("this software and", "Some Tool 2 and").replace('(the "Software"), to deal in the Software', "to deal in it"),
         "Permission is hereby granted, free of cost, to any person obtaining a copy", "mit license " * 40000,
-    ]
+    ]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as matches")
     got = {r.doc_id: (r.n_words, [(m.label, m.word, m.notice) for m in r.matches]) for r in licenses.find_licenses(df).collect()}
     assert got[0] == got[1] == (0, []) and got[3] == got[4] == (1, []) and got[6][1] == []

@@ -11,7 +11,7 @@ from tillhouse.llm import privacy
 PIECES = [
     "a@b.c", "x.y+z@mail-1.example.com.", "@", "a@b", "a@@b.c", "a@b.c@d.e", "1.2.3.4", "1.2.3.4.5.6.7.8", "300.1.1.1", "001.02.3.4", "1..2.3.4",
     "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (863) 555-9426", "+12", "+49 30 1234567890 12345", "+4111111111111111", "12  34", " ", "\n", "word", "é🙂", "-", ".",
-]
+]
 
 
 def plain(text):

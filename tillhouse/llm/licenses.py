@@ -72,7 +72,7 @@ TEMPLATES = (
     ("cc-by-nc", f"licensed under [a] [the] creative commons attribution noncommercial {_CC_VERSION}"),
     ("cc-by", f"licensed under [a] [the] creative commons attribution {_CC_VERSION}"),
     ("public-domain", "this is free and unencumbered software released into the public domain"),
-)
+)
 
 
 class Automaton(NamedTuple):

@@ -45,7 +45,7 @@ NAMES = {
     "comment": "comment comments reply replies disqus respond discussion commentlist reader",
     "share": "share social sharing follow",
     "text": "article content post entry story body main text prose",
-}
+}
 _NAME_OF = {word: group for group, words in NAMES.items() for word in words.split()}
 
 

@@ -101,7 +101,7 @@ def features(text: str, generator: int, span: Span) -> list[float]:
         -sum(k / n * math.log2(k / n) for k in Counter(own).values()), sum(a != b for a, b in zip(classes, classes[1:])) / n,
         all(c in "0123456789abcdefABCDEF" for c in own), len(re.findall("[0-9]+", own)), before.rstrip(" \"'")[-1:] in ("=", ":"),
         bool(_SECRET_WORDS.search(before)), bool(_PHONE_WORDS.search(before)), bool(_OTHER_WORDS.search(before)),
-    ]
+    ]
 
 
 def _example(rng: random.Random) -> tuple[str, str, bool]:

@@ -7,16 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import decontaminate, jaccard, language, lattice, licenses, packing, pages, privacy, scoring
+from tillhouse.llm import audit, decontaminate, jaccard, language, lattice, licenses, packing, pages, pieces, privacy, scoring
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE definition in a folder, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer's file, by default the byte-level BPE definition, in a folder or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get(named, F.lit(0))["word"].alias("first_word"), F.get(named, F.size(named) - 1)["word"].alias("last_word"),
         labels(named).alias("base_labels"), labels(F.col("matches")).alias("labels"),
         F.when(notice, 1.0).when(F.size("matches") > 0, 0.5).otherwise(0.0).alias("score"),
-    )
+    )
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +80,15 @@ def private_data(spark: SparkSession, data_dir: str) -> DataFrame:
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, privacy.FORMATS), F.sha2(written(fixed), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and checksums of every document's SentencePiece ids, and of the text they decode to."""
+    found = pieces.encode_documents(_table(spark, data_dir, "documents"), tokenizer_file(name="piece_bpe_32k.model"))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias("n_tokens")
+    return found.select("doc_id", n_tokens, F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of the filters."""
+    return audit.filter_interactions(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

@@ -57,7 +57,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     rows = rows.select(
         "*", canonical_url(F.col("url")).alias("key"), F.unix_micros("fetched_at").alias("at"),
         F.struct(tag.alias("tag"), F.element_at("headers", "last-modified").alias("modified"), "digest").alias("validators"),
-    )
+    )
     rows = rows.withColumn("slot", F.floor(F.col("at") / (SLOT_SECONDS * 1_000_000)))
     usable = F.col("key").isNotNull() & F.col("at").isNotNull()
     response = F.when(~F.col("revisit"), F.struct("at", "capture_id", "validators"))
@@ -73,14 +73,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     known = known.select(
         "capture_id", "at", "validators", F.col("original.capture_id").alias("original_id"),
         F.when(F.col("original").isNull(), "missing").when(agrees.isNull(), "unverified").when(agrees, "merged").otherwise("changed").alias("outcome"),
-    )
+    )
     same = [F.col(f"r.{c}").eqNullSafe(F.col(f"k.{c}")) for c in ("capture_id", "at", "validators")]
     revisits = rows.where("revisit").alias("r").join(known.alias("k"), same, "left").select(
         "r.capture_id", "url", "fetched_at", "headers", "original_id", F.coalesce("outcome", F.lit("missing")).alias("outcome")
     )
     bodies = captures.where(~F.coalesce("revisit", F.lit(False))).select(
         F.col("capture_id").alias("original_id"), _lower_names(F.col("headers")).alias("stored"), "body", F.lit("merged").alias("outcome")
-    ).dropDuplicates(["original_id"])
+    ).dropDuplicates(["original_id"])
     renewed = F.map_filter("headers", lambda k, v: k.isin(*RENEWED))
     kept = F.map_filter("stored", lambda k, v: ~F.array_contains(F.map_keys(renewed), k))
     merged = F.when(F.col("outcome") == "merged", F.map_concat(kept, renewed)).otherwise(F.col("headers"))
