@@ -1,7 +1,7 @@
 """Vectorised word scanning over Arrow text columns.
 
 Texts stay in Arrow's UTF-8 buffers: words are runs of bytes from a given set, and
-each gets a 64-bit hash, with A-Z read as a-z.  No text becomes a Python string.
+each gets a 64-bit hash.  No text becomes a Python string.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+_FOLDED_VALUES = _BYTE_VALUES.copy()
+_FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _POWERS = {b: np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
 
 
@@ -94,8 +95,9 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = to
 
 
-def scan(texts: pa.Array, members: np.ndarray) -> Words:
-    """Find and hash every maximal run of ``members`` bytes in each text."""
+def scan(texts: pa.Array, members: np.ndarray, fold_case: bool = True) -> Words:
+    """Find and hash every maximal run of ``members`` bytes in each text, with A-Z read as a-z unless told otherwise."""
+    values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
     data, offsets = text_buffers(texts)
     inside = members[data]
     begins, finishes = inside.copy(), inside.copy()
@@ -112,7 +114,7 @@ def scan(texts: pa.Array, members: np.ndarray) -> Words:
         to = max(at + 1, int(np.searchsorted(end, low + _SEGMENT, "right")))
         size = int(end[to - 1] - low)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low : low + size]] * _powers(_BASE, size)[:size], out=sums[1:])
+        np.cumsum(values[data[low : low + size]] * _powers(_BASE, size)[:size], out=sums[1:])
         s, e = start[at:to] - low, end[at:to] - low
         hashes[at:to] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, size)[s]
         at = to
