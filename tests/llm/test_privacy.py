@@ -44,6 +44,17 @@ def test_judge_on_unseen_examples():
     assert np.mean(found[True]) > 0.85 and np.mean(found[False]) < 0.03
 
 
+def test_long_numbers_and_tokens():
+    """Made-up numbers of thousands of digits, and keys whose first digit comes late or never."""
+    zeros, key = "0" * 5000, "qWkZrTbNcVxMgHjLpSdFqYwRtKvBnXzCmLhGfDsPqZwTrNbK"
+    assert privacy.fixed_formats(f"{zeros}1.2.3.4 {zeros}.0.0.0 {zeros}999.1.1.1") == [(0, 5007, "ip"), (5008, 10014, "ip")]
+    judge = privacy.train()
+    for text in (key, key + "7", key + "/" + key + "+8"):
+        assert [s for s, _ in privacy.private_spans(judge, [f"see {text} there"])[0]] == [(4, 4 + len(text), "secret")], text
+    assert not any(privacy.private_spans(judge, ["internationalisation of client-side-rendering CONTENT_MANAGEMENT", "word" * 100000, "a-" * 100000 + "!"]))
+    assert len(privacy.private_spans(judge, [("aB3" * 100000) + " 1.2.3.4"])[0]) >= 1
+
+
 def test_spans_and_redaction(spark):
     texts = [None, "", "mail a@b.c or call (845) 555-3372", 'api_token = "1beb58b8af68854f0e01b4ad40cdbb6ae7f578ae"', "9" * 300000, "a@" * 50000, "+1 4111 1111 1111 1111"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' as spans")

@@ -35,9 +35,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Candidates: a long token with a digit, a value after = or :, and grouped digits.
+# Candidates: a long token that isn't made of plain words, a value after = or :, and grouped digits.
+_WORD = "(?:[A-Z]?+[a-z]++|[A-Z]++)"
+_WORDS = f"[_+/-]*+{_WORD}(?:[_+/-]++{_WORD})*+[_+/-]*+(?![A-Za-z0-9])"
 _GENERATORS = (
-    ("secret", re.compile(r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{12,}+={0,2}")),
+    ("secret", re.compile(rf"(?<![A-Za-z0-9_+/=-])(?!{_WORDS})[A-Za-z0-9_+/-]{{12,}}+={{0,2}}")),
     ("secret", re.compile(r"(?<=[=:])[ \t]?[\"']?([^\s\"'=:,;<>()/]{6,}+)")),
     ("local_phone", re.compile(r"(?<![0-9+.-])\(?[0-9]{2,5}\)?(?:[ .-][0-9]{2,5}){1,4}(?![0-9]|[.-][0-9])")),
 )
@@ -72,7 +74,7 @@ def fixed_formats(text: str) -> list[Span]:
         else:
             after = max(after, at + 1)  # a name holds no @
         at = text.find("@", max(after, at + 1))
-    found += (Span(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")))
+    found += (Span(*m.span(), "ip") for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) < 4 and int(n or 0) < 256 for p in m[0].split(".")))
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "") if m.end() - m.start() < 40 else ""
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -92,12 +94,12 @@ def candidates(text: str) -> Iterator[tuple[int, Span]]:
 
 def features(text: str, generator: int, span: Span) -> list[float]:
     """What the trees see of a candidate: its form, and words shortly before it."""
-    own, before = text[span.start : min(span.end, span.start + 256)], text[max(0, span.start - _CONTEXT) : span.start]
+    own, before = text[span.start : span.end], text[max(0, span.start - _CONTEXT) : span.start]
     n = len(own)
     classes = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "o" for c in own]
     share = Counter(classes)
     return [
-        generator, span.end - span.start, share["d"], share["d"] / n, share["u"] / n, share["l"] / n, share["o"] / n,
+        generator, n, share["d"], share["d"] / n, share["u"] / n, share["l"] / n, share["o"] / n,
         -sum(k / n * math.log2(k / n) for k in Counter(own).values()), sum(a != b for a, b in zip(classes, classes[1:])) / n,
         all(c in "0123456789abcdefABCDEF" for c in own), len(re.findall("[0-9]+", own)), before.rstrip(" \"'")[-1:] in ("=", ":"),
         bool(_SECRET_WORDS.search(before)), bool(_PHONE_WORDS.search(before)), bool(_OTHER_WORDS.search(before)),
@@ -119,7 +121,7 @@ def _example(rng: random.Random) -> tuple[str, str, bool]:
         (named, some(mixed, rng.randrange(8, 40))),
         (plain, some(caps, 4) + some(caps, 16)),
         (plain, rng.choice(["ghx_", "sk-", "tok_", "key-"]) + some(mixed, rng.randrange(24, 48))),
-        (plain, some(mixed, rng.randrange(32, 64))),
+        (plain, some(rng.choice([mixed, mixed, string.ascii_letters]), rng.randrange(32, 64))),
         (rng.choice([plain, "call ", "phone: ", "tel. "]), f"({some(digits, 3)}) {some(digits, 3)}{sep}{some(digits, 4)}"),
         (rng.choice([plain, "call ", "mobile "]), f"{some(digits, 3)}{sep}{some(digits, 3)}{sep}{some(digits, 4)}"),
     ]
@@ -127,6 +129,7 @@ def _example(rng: random.Random) -> tuple[str, str, bool]:
         (rng.choice(["commit ", "sha1: ", "checksum=", "md5 "]), some(hexed, rng.choice([32, 40]))),
         (plain, word() + rng.choice("-_") + word() + rng.choice("-_") + some(digits, rng.randrange(1, 5))),
         (plain, word() + word() + word() + some(digits, 2)),
+        (plain, word() + "".join(word().title() for _ in range(rng.randrange(1, 5)))),
         (word() + rng.choice([": ", "=", " = "]), word() + word()),
         (rng.choice([plain, "date: "]), f"20{some('012', 1)}{some(digits, 1)}-0{rng.randrange(1, 10)}-{rng.randrange(10, 29)}"),
         (plain, f"{some(digits, 2)}{sep}{some(digits, 2)}"),
@@ -205,7 +208,8 @@ def find_private_spans(documents: DataFrame, judge: Judge | None = None) -> Data
     """Per row: doc_id and ``spans`` (kind, start, end, fixed) in order of start.
 
     Offsets are code points, the end exclusive; ``fixed`` marks spans of the checked formats.
-    Null and empty texts have no spans.  Only doc_id and text are read; repeated rows are each searched.
+    Null and empty texts have no spans.  Only doc_id and text are read; repeated rows are each searched,
+    and an empty table gives no rows.
     """
     judge = judge or train()
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("fixed", pa.bool_())]))
