@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm import words as wd
 
 UNDETERMINED = "und"
+ROUNDS = 8  # of expectation-maximisation
+PENALTY = 2.0  # per further language and logarithm of the word count
 _BUCKETS = 1 << 16
 _LETTERS = wd.byte_set((0x61, 0x7A), (0x80, 0xFF))
 _FOLD = np.where(_LETTERS, np.arange(256), 32).astype(np.uint32)
@@ -66,14 +68,18 @@ def train(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, np.log(table / table.sum(1, keepdims=True)).astype(np.float32))
 
 
-def _mixtures(model: LanguageModel, texts: pa.Array, rounds: int, penalty: float) -> np.ndarray:
-    """Each text's proportions over the languages of its selected set; zero for all without letters."""
+def _mixtures(model: LanguageModel, texts: pa.Array, rounds: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's proportions over the languages of its selected set, and whether the set explains it.
+
+    It does if the text is likelier under it than if all trigrams were equally likely.  Texts
+    without letters have zero proportions.
+    """
     grams, begins, first = _trigrams(texts)
     n, size = np.diff(first), len(model.languages)
-    result = np.zeros((len(n), size), np.float32)
+    result, explained = np.zeros((len(n), size), np.float32), np.zeros(len(n), bool)
     held = np.flatnonzero(n)
     if not len(held) or not size:
-        return result
+        return result, explained
     likelihood = np.stack([np.add.reduceat(p[grams], begins) for p in model.log_p], 1)
     best = likelihood.max(1, keepdims=True)
     likelihood = np.exp(likelihood - best)
@@ -92,14 +98,19 @@ def _mixtures(model: LanguageModel, texts: pa.Array, rounds: int, penalty: float
         chosen = np.where((value > top)[:, None], kept, chosen)
         top = np.maximum(top, value)
     result[held] = chosen
-    return result
+    by_chance = np.diff(begins, append=len(grams)) * np.log(_BUCKETS)
+    explained[held] = top + np.add.reduceat(best[:, 0] + by_chance, starts) > 0
+    return result, explained
+
 
+def _lettered(texts: pa.Array) -> np.ndarray:
+    return pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
 
-def predict(model: LanguageModel, texts: pa.Array, rounds: int = 8, penalty: float = 2.0) -> tuple[np.ndarray, np.ndarray, list[str]]:
+
+def predict(model: LanguageModel, texts: pa.Array, rounds: int = ROUNDS, penalty: float = PENALTY) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Main language, its proportion, and the selected set as ``lang:proportion`` per text."""
-    mixture = _mixtures(model, texts, rounds, penalty)
-    lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-    known = lettered & (mixture.sum(1) > 0)
+    mixture, _ = _mixtures(model, texts, rounds, penalty)
+    known = _lettered(texts) & (mixture.sum(1) > 0)
     names = np.array([*model.languages, UNDETERMINED], object)
     main = np.where(known, mixture.argmax(1) if len(model.languages) else 0, len(names) - 1)
     score = np.where(known, mixture.max(1, initial=0), 0.0).clip(0, 1)
@@ -132,10 +143,15 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents, all columns kept, whose text has a language; others (null, no letters) go."""
+    """The documents, all columns kept, whose text is in languages of the model.
+
+    Texts go if they are null, hold no letter, or are no likelier as a mixture of the model's
+    languages than as letters drawn at random.  Repeated rows are treated alike.
+    """
 
     def keep(batches):
         for batch in wd.slices(batches):
-            yield batch.filter(pa.array(predict(model, batch["text"])[0] != UNDETERMINED))
+            _, explained = _mixtures(model, batch["text"], ROUNDS, PENALTY)
+            yield batch.filter(pa.array(explained & _lettered(batch["text"])))
 
     return documents.mapInArrow(keep, documents.schema)
