@@ -1,6 +1,7 @@
 """Page extraction: exact marginals, held-out pages in many layouts, and odd markup."""
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -34,6 +35,26 @@ def test_held_out_layouts():
     assert right / size > 0.95 and whole / 300 > 0.85
 
 
+def texts(page):
+    return " | ".join(n.text for n in pages.parse(page) if n.text is not None)
+
+
+def test_broken_markup_loses_no_text_and_leaks_none():
+    assert texts('<p title="abc>one text</p><p class="x">two</p>') == "one text | two"
+    assert texts("""<p title='a > b' id="c">one</p><p title="it's">two</p>""") == "one | two"
+    assert texts('<p>one<svg viewBox="0 0 1 1"/> two<svg><text>no</text></svg> three <svg> four') == "one two three four"
+    assert texts("<p>one<select><option>a</select> two<noscript>three <!-- no > no --> four <!-- no") == "one twothree four"
+    assert texts("<p>one</p><script>var a = '<p>';</script><p>two<style>p {}") == "one | two"
+    assert texts("a < b <!doctype html><?php no ?>c <b class=x") == "a < b c"
+
+
+def test_scanning_takes_linear_time():
+    for part in ("<" + "a" * 40, "<a ", "<svg>", '<a b="', "<a b='>' ", "<!-", '"<i x=">" ', "<noscript>x", "</"):
+        begin = time.process_time()
+        pages.parse(part * (1_000_000 // len(part)))
+        assert time.process_time() - begin < 5, part
+
+
 def test_text_and_odd_pages(spark):
     rows = [(1, "u", PAGE), (2, None, None), (3, "u", ""), (4, "u", "<"), (5, "u", "<div>" * 20000), (6, "u", "<article><p>" + "word " * 200000), (None, "u", "</p></b>")]
     df = spark.createDataFrame(rows, "page_id long, url string, html string").selectExpr("*", "1 as text")

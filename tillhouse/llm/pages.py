@@ -13,6 +13,8 @@ import html
 import math
 import random
 import re
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +24,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import words as wd
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<(?:!--|[!?]|(/?)([a-zA-Z][^\s/>]*+))")
+_TAG_END = re.compile(r">|\"[^\"]*+\"(?=[\s/>])|'[^']*+'(?=[\s/>])")  # a quoted value may hold a >
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
-_RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "select")}
+# Elements whose content is no text of the page.  The first ones hide the rest of a page that never closes them.
+_HIDING = ("script", "style", "title", "textarea", "iframe")
+_SKIPPED = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*+>", re.I) for t in (*_HIDING, "noscript", "template", "svg", "select")}
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -70,11 +75,43 @@ def _names(attributes: str) -> list[str]:
     return found + ["hidden"] * bool(re.search(r"(?:^|\s)hidden(?:\s|$)", attributes))
 
 
+def markup(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """Start, end, closing slash, lower-case tag and attributes of all markup, in one pass over the page.
+
+    Comments, declarations and elements without text of the page come as markup without a tag.  A
+    quote that isn't closed in its tag is an ordinary character; markup without any end reaches to
+    the end of the page.
+    """
+    at, n, quotes, unclosed = 0, len(page), True, set()
+    while m := _MARKUP.search(page, at):
+        slash, tag = m[1] or "", (m[2] or "").lower()
+        end = None
+        if tag and quotes:
+            end = next((q.end() for q in _TAG_END.finditer(page, m.end()) if q[0] == ">"), None)
+            quotes = end is not None  # else no later tag has an end outside of quotes either
+        at = end or page.find(*(("-->", m.end()) if m[0] == "<!--" else (">", m.end()))) + 1 or n
+        if m[0] == "<!--" and at < n:
+            at += 2
+        attributes = page[m.end() : at - 1] if tag else ""
+        if tag in _SKIPPED:
+            over = None
+            if not slash and tag not in unclosed and not (tag == "svg" and attributes.endswith("/")):
+                over = _SKIPPED[tag].search(page, at)
+                if over:
+                    at = over.end()
+                elif tag in _HIDING:
+                    at = n
+                else:
+                    unclosed.add(tag)
+            tag = ""
+        yield m.start(), at, slash, tag, attributes
+
+
 def parse(page: str) -> list[Node]:
     """The tree in page order, so that parents come before their children; the root is first."""
     nodes, open_nodes = [Node(-1, "root", ["tag=root"])], [0]
     run: list[str] = []
-    linked, in_link, at, end = 0, False, 0, len(page)
+    linked, in_link, at = 0, False, 0
 
     def close_run() -> None:
         nonlocal linked
@@ -96,24 +133,13 @@ def parse(page: str) -> list[Node]:
             if tag in holders:
                 return
 
-    while at < end:
-        m = _TOKEN.search(page, at)
-        text = page[at : m.start() if m else end]
-        if text:
-            run.append(text)
-            linked += len(text) if in_link else 0
-        if not m:
-            break
-        at = m.end()
-        closing, tag, attributes = m.groups()
+    for start, to, closing, tag, attributes in chain(markup(page), [(len(page), len(page), "", "", "")]):
+        if start > at:
+            run.append(page[at:start])
+            linked += start - at if in_link else 0
+        at = to
         if not tag:
             continue
-        tag = tag.lower()
-        if tag in _RAW:
-            if not closing:
-                over = _RAW[tag].search(page, at)
-                at = over.end() if over else end
-            continue
         if tag in _INLINE:
             if tag == "a":
                 in_link = not closing
