@@ -4,10 +4,10 @@ Each builder takes the keyed histories of the validated tables (see
 ``history``) and works out every state as of the batch that produced it, so a
 fact loaded at time t sees the order, customer version and product price that
 were current at t -- the same answer a batch-by-batch merge would give, without
-looping over batches.  As-of lookups are equi-joins on the natural key with a
-``[valid_from, valid_to)`` condition; adaptive execution splits keys that are
-hot on the probing side (a reseller account holding a large share of orders
-or activities).
+looping over batches.  Customer and product versions are carried forward in time
+(see ``asof``), since a few keys have very many versions and rows.  An order has few
+images and few items, so items meet their order in an equi-join with a
+``[valid_from, valid_to)`` condition.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import day_name, is_weekend
+from tillhouse.operators.asof import join_as_of
 from tillhouse.operators.history import (
     INSERT,
     KIND,
@@ -185,19 +186,10 @@ def keyed_activities(history: DataFrame, runs: DataFrame, versions: DataFrame) -
     final = history_final(history).select(
         "activity_id", "customer_id", "activity_type", "activity_time", SINCE, LAST_CHANGED
     )
-    a = final.join(runs, ["activity_id", SINCE]).alias("a")
-    v = versions.select("customer_id", "customer_key", "effective_from", "effective_to").alias("v")
-    cond = (F.col("a.customer_id") == F.col("v.customer_id")) & within(
-        F.col(f"a.{LAST_CHANGED}"), F.col("v.effective_from"), F.col("v.effective_to")
-    )
-    return a.join(v, cond, "left").select(
-        "a.activity_key",
-        "a.activity_id",
-        "v.customer_key",
-        "a.activity_type",
-        "a.activity_time",
-        F.col("a.customer_id").alias("customer_id"),
-    )
+    a = final.join(runs, ["activity_id", SINCE])
+    return join_as_of(
+        a, versions, "customer_id", LAST_CHANGED, "customer_id", "effective_from", "effective_to", ["customer_key"]
+    ).select("activity_key", "activity_id", "customer_key", "activity_type", "activity_time", "customer_id")
 
 
 def dim_user_activity(keyed: DataFrame) -> DataFrame:
@@ -235,20 +227,13 @@ def fact_events(
     customer_key = product_key = F.lit(None).cast("bigint")
     price = F.lit(None).cast("decimal(10,2)")
     if versions is not None:
-        v = versions.select(F.col("customer_id").alias("_customer"), "customer_key", "effective_from", "effective_to")
-        lines = lines.join(
-            v,
-            written & (F.col("customer_id") == F.col("_customer"))
-            & within(t, F.col("effective_from"), F.col("effective_to")),
-            "left",
+        lines = join_as_of(
+            lines, versions, "customer_id", TIME, "customer_id", "effective_from", "effective_to", ["customer_key"], written
         )
         customer_key = F.col("customer_key")
     if products is not None:
-        p = products.select(F.col("product_id").alias("_product"), "product_key", "price", "valid_from", "valid_to")
-        lines = lines.join(
-            p,
-            written & (F.col("product_id") == F.col("_product")) & within(t, F.col("valid_from"), F.col("valid_to")),
-            "left",
+        lines = join_as_of(
+            lines, products, "product_id", TIME, "product_id", "valid_from", "valid_to", ["product_key", "price"], written
         )
         product_key, price = F.col("product_key"), F.col("price")
     null = F.lit(None)
