@@ -1,13 +1,13 @@
-"""Change classification, snapshot diffs and truncation changes."""
+"""Change classification, snapshot diffs, truncation changes, and changes of tables without a key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.history import DELETE, INSERT
+from tillhouse.operators.history import DELETE, INSERT, TIME
 
 
 def classify_changes(changes: DataFrame) -> DataFrame:
@@ -62,3 +62,23 @@ def snapshot_diff(before: DataFrame, after: DataFrame, key: str, values: Sequenc
 def truncation_changes(table: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The change rows emitted by emptying ``table``: one DELETE per row."""
     return table.select(key, *values, F.lit(DELETE).alias("_action"), F.lit(False).alias("_is_update"))
+
+
+def net_row_changes(log: DataFrame, columns: Sequence[str], since: Column) -> DataFrame:
+    """What a table without a key gained and lost from ``since`` to the end of its change log.
+
+    Each INSERT of a file's line adds a copy of its values; a DELETE removes all copies that the
+    line added until then.  Rows can't be told apart but by their values, so the table is a count
+    per combination of ``columns``, and the change is the sum of signed counts: one row per
+    combination whose number differs, with ``_action`` (INSERT for more, DELETE for fewer) and the
+    number of ``copies``.
+    """
+    # Repeated deliveries of a line become one row with a number before anything is shuffled.
+    lines = log.groupBy(*columns, "_action", TIME, "file_name", "file_row").agg(F.count(F.lit(1)).alias("_n"))
+    line = Window.partitionBy("file_name", "file_row")
+    removed, early = F.when(F.col("_action") == DELETE, F.col(TIME)), F.col(TIME) < since
+    lines = lines.withColumns({"_removed": F.max(removed).over(line), "_removed_early": F.max(F.when(early, removed)).over(line)})
+    stays = lambda last: F.col(last).isNull() | (F.col(TIME) > F.col(last))
+    signed = F.when(stays("_removed"), F.col("_n")).otherwise(0) - F.when(early & stays("_removed_early"), F.col("_n")).otherwise(0)
+    changed = lines.filter(F.col("_action") == INSERT).groupBy(*columns).agg(F.sum(signed).alias("_n")).filter("_n != 0")
+    return changed.select(*columns, F.when(F.col("_n") > 0, INSERT).otherwise(DELETE).alias("_action"), F.abs("_n").alias("copies"))

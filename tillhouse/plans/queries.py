@@ -3,8 +3,8 @@
 Each function takes ``(spark, data_dir)``, reads the five raw feeds
 ``raw_<entity>.parquet`` (or ``landing_lines.parquet``) under ``data_dir``
 and returns a DataFrame.  KPIs measure time against ``AS_OF``, the
-reporting date, and the customer snapshot diff compares the state before
-``SNAPSHOT_CUTOFF`` with the final one.  Queries that write tables do so in a
+reporting date, and comparisons of two points in time take the state before
+``SNAPSHOT_CUTOFF`` and the final one.  Queries that write tables do so in a
 fresh folder under the session's checkpoint directory.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import local_timestamp
-from tillhouse.operators.changes import classify_changes, snapshot_diff
+from tillhouse.operators.changes import classify_changes, net_row_changes, snapshot_diff
 from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
 from tillhouse.operators.kpis import count_by
@@ -24,8 +24,10 @@ from tillhouse.operators.validation import ENTITIES, cleanse_rows
 from tillhouse.plans import analysis, batch, loading, reports
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import new_scratch_dir
+from tillhouse.sources.changelog import to_change_log
 from tillhouse.sources.feeds import read_feeds
 from tillhouse.sources.tables import TableStore
+from tillhouse.streaming.validation import ValidationStream
 
 AS_OF = dt.date(2025, 4, 1)
 SNAPSHOT_CUTOFF = dt.datetime(2024, 7, 1)
@@ -43,44 +45,51 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 
 # Validation and quarantine -------------------------------------------------
 
+def validation_stream(spark, data_dir, entity):
+    """Read one raw feed to its end as a checkpointed stream, into a new validated table and quarantine."""
+    stream = ValidationStream(_store(spark, "validation"), entity)
+    stream.start(f"{data_dir}/raw_{entity}.parquet").awaitTermination()
+    return stream
+
+
 def validated_customers(spark, data_dir):
-    return warehouse(spark, data_dir).validated("customers")
+    return validation_stream(spark, data_dir, "customers").validated()
 
 
 def validated_products(spark, data_dir):
-    return warehouse(spark, data_dir).validated("products")
+    return validation_stream(spark, data_dir, "products").validated()
 
 
 def validated_orders(spark, data_dir):
-    return warehouse(spark, data_dir).validated("orders")
+    return validation_stream(spark, data_dir, "orders").validated()
 
 
 def validated_order_items(spark, data_dir):
-    return warehouse(spark, data_dir).validated("order_items")
+    return validation_stream(spark, data_dir, "order_items").validated()
 
 
 def validated_user_activity(spark, data_dir):
-    return warehouse(spark, data_dir).validated("user_activity")
+    return validation_stream(spark, data_dir, "user_activity").validated()
 
 
 def quarantine_customers(spark, data_dir):
-    return warehouse(spark, data_dir).quarantine("customers")
+    return validation_stream(spark, data_dir, "customers").quarantine()
 
 
 def quarantine_products(spark, data_dir):
-    return warehouse(spark, data_dir).quarantine("products")
+    return validation_stream(spark, data_dir, "products").quarantine()
 
 
 def quarantine_orders(spark, data_dir):
-    return warehouse(spark, data_dir).quarantine("orders")
+    return validation_stream(spark, data_dir, "orders").quarantine()
 
 
 def quarantine_order_items(spark, data_dir):
-    return warehouse(spark, data_dir).quarantine("order_items")
+    return validation_stream(spark, data_dir, "order_items").quarantine()
 
 
 def quarantine_user_activity(spark, data_dir):
-    return warehouse(spark, data_dir).quarantine("user_activity")
+    return validation_stream(spark, data_dir, "user_activity").quarantine()
 
 
 # Change feeds -------------------------------------------------------------
@@ -276,6 +285,11 @@ def raw_feed_repeats(spark, data_dir):
     return reports.raw_feed_repeats(read_feeds(spark, data_dir))
 
 
+def raw_tables_net_changes(spark, data_dir):
+    log, columns = to_change_log(read_feeds(spark, data_dir)), ["entity", "field1", "field2", "field3", "field4"]
+    return net_row_changes(log, columns, local_timestamp(SNAPSHOT_CUTOFF))
+
+
 def orphan_order_items(spark, data_dir):
     return reports.orphan_order_items(warehouse(spark, data_dir))
 

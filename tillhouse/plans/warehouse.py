@@ -21,6 +21,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions import is_blank
 from tillhouse.operators import kpis, model
 from tillhouse.operators.history import (
     SINCE,
@@ -91,7 +92,8 @@ class Warehouse:
             # hash aggregate does map-side, so a line delivered many times stays cheap.
             # Then shuffle on the trimmed key, the partitioning the history needs, so that
             # parsing runs in every shuffle partition rather than in the raw file splits.
-            raw = self.feeds[entity].distinct().repartition(F.trim(F.col(e.key)))
+            # Rows without a key are never valid, and would all meet in one task.
+            raw = self.feeds[entity].filter(~is_blank(e.key)).distinct().repartition(F.trim(F.col(e.key)))
             valid = cleanse_rows(label_rows(raw, e), e)
             events = last_per_batch(valid, e.key, e.value_columns)
             return keyed_history(events, e.key, e.value_columns)
