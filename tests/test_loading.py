@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
+import pytest
+
 from tests.helpers import batch_rows, feeds
 from tillhouse.plans import batch, loading
+from tillhouse.sources import raw_tables
+from tillhouse.sources.raw_tables import RawTables
 from tillhouse.sources.tables import TableStore
 
 T0 = dt.datetime(2024, 3, 1)
@@ -27,15 +31,23 @@ def test_files_load_once_and_again_after_a_reset(spark, scratch):
     rows = loading.load_landed_files(store, landed(spark, both)).collect()
     assert sorted((r.file_name, r.line_no, r.field3, r.field4) for r in rows) == [
         ("incoming/orders/d/a.csv", 2, "3", None), ("incoming/orders/d/copy.csv", 2, "3", None)]
-    store.truncate(*loading.LANDED)
+    for table in ("raw_orders", raw_tables.RECORD):
+        store.truncate("raw", table)
     assert loading.load_landed_files(store, landed(spark, first)).count() == 1
 
 
-def test_rows_of_a_landed_file_share_an_output_file(spark, scratch):
-    files = {f"incoming/orders/d/{i}.csv": ["h", *["1,2,3,4"] * 20] for i in range(10)}
-    rows = loading.load_landed_files(TableStore(spark, str(scratch)), landed(spark, files).repartition(4))
-    written = rows.select("file_name", "_metadata.file_path").distinct()
-    assert rows.count() == 200 and written.count() == 10
+def test_a_load_that_breaks_off_leaves_nothing_behind(spark, scratch, monkeypatch):
+    store = TableStore(spark, str(scratch))
+    files = landed(spark, {f"incoming/orders/d/{i}.csv": ["h", *["1,2,3,4"] * 500] for i in range(2)}).repartition(8)
+    with monkeypatch.context() as m:
+        m.setattr(RawTables, "record", lambda *_: 1 / 0)  # made-up failure
+        with pytest.raises(ZeroDivisionError):
+            loading.load_landed_files(store, files)
+    assert RawTables(store).last() is None
+    assert loading.load_landed_files(store, files).count() == 1000
+    assert loading.load_landed_files(store, files).count() == 1000
+    written = store.read("raw", "raw_orders").select("_metadata.file_path").distinct().count()
+    assert written > 2  # a file's rows are written by many tasks
 
 
 def test_landed_rows_change_facts_as_the_last_batch(spark, scratch):
@@ -52,6 +64,14 @@ def test_landed_rows_change_facts_as_the_last_batch(spark, scratch):
     assert store.count("quarantine", "quarantine_order_items") == 1
     assert store.count("curated", "fact_sales_lines") == 3
     before = {tuple(r) for r in store.read("curated", "fact_sales_lines").collect()}
+    assert store.read("raw", "raw_order_items").count() == 6
+
+    # The same files again change nothing; one more file brings its own changes only.
+    again = loading.process_landed_files(feeds(spark, rows), files, store, AS_OF)
+    assert again.count() == 0 and again.schema == changed.schema
+    more = files.unionByName(landed(spark, {"incoming/order_items/d/y.csv": ["h", "2,100,10,7"]}))
+    last = loading.process_landed_files(feeds(spark, rows), more, store, AS_OF)
+    assert [(r.fact_order_key, r.change, r.quantity) for r in last.collect()] == [("ORD-100-2", "UPDATE", 7)]
 
     emptied = batch.reset_warehouse(store).collect()
     assert {r.row_count for r in emptied} == {0}

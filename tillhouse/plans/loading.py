@@ -11,55 +11,59 @@ from tillhouse.functions import local_timestamp
 from tillhouse.operators.history import TIME
 from tillhouse.plans.batch import publish, warehouse_over_store
 from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources.feeds import FEED_COLUMNS, FEEDS, conform_feed
-from tillhouse.sources.landing import as_raw_feed, new_files_only, parse_landing_lines
+from tillhouse.sources.changelog import to_change_log
+from tillhouse.sources.landing import parse_landing_lines
+from tillhouse.sources.raw_tables import RawTables
 from tillhouse.sources.tables import TableStore
 
-LANDED = ("raw", "landed_rows")
+EPOCH = dt.datetime(1970, 1, 1)
 COLUMNS = ("entity", "file_name", "line_no", "field1", "field2", "field3", "field4")
+FACT_ROWS = (
+    "fact_order_key string, change string, order_id string, order_item_id string, order_date date, quantity bigint, "
+    "total_amount decimal(10,2), gross_amount decimal(10,2)"
+)
 
 
 def load_landed_files(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Append the rows of files not loaded before; returns all rows loaded so far.
-
-    The loaded rows are also the record of loaded file names.  All rows of a
-    landed file go to one output file, so a write that stops while committing
-    leaves each landed file whole or missing, and the next run loads the
-    missing ones.  A copy under another name is another file.
-    """
-    known = store.read(*LANDED) if store.exists(*LANDED) else None
-    rows = parse_landing_lines(new_files_only(lines, known)).select(*COLUMNS)
-    store.write(rows.repartition("file_name"), *LANDED, mode="append")
-    return store.read(*LANDED)
-
-
-def with_landed_rows(feeds: dict[str, DataFrame], landed: DataFrame, at: dt.datetime) -> dict[str, DataFrame]:
-    """The raw feeds with the loaded rows as one more batch at ``at``."""
-    stamped = landed.withColumn("landed_at", local_timestamp(at))
-    return {
-        e: feeds[e].unionByName(conform_feed(as_raw_feed(stamped, e, FEED_COLUMNS[e]), e)) for e in FEEDS
-    }
+    """Append the rows of files not loaded before to the raw tables; returns all landed rows so far."""
+    raw = RawTables(store)
+    last = raw.last()
+    new = raw.append(lines, EPOCH if last is None else next_batch_time(raw.feeds(last)))
+    if new:
+        raw.record(*new)
+    elif last is None:
+        return parse_landing_lines(lines).select(*COLUMNS).limit(0)
+    landed = to_change_log(raw.feeds(raw.last(), since=1))
+    return landed.withColumn("line_no", F.col("file_row") + 1).select(*COLUMNS)
 
 
 def next_batch_time(feeds: dict[str, DataFrame]) -> dt.datetime:
     """One second after the last batch of all feeds (the epoch when they are empty)."""
-    latest = None
-    for feed in feeds.values():
-        last = feed.select(F.max(TIME).alias(TIME))
-        latest = last if latest is None else latest.unionByName(last)
-    newest = latest.agg(F.max(TIME)).first()[0]
-    return (newest or dt.datetime(1970, 1, 1)) + dt.timedelta(seconds=1)
+    newest = to_change_log(feeds).agg(F.max(TIME)).first()[0]
+    return newest + dt.timedelta(seconds=1) if newest else EPOCH
 
 
 def process_landed_files(
     feeds: dict[str, DataFrame], lines: DataFrame, store: TableStore, as_of: dt.date
 ) -> DataFrame:
-    """Load new files as the last batch, rebuild every table, and return the fact rows they changed."""
-    at = next_batch_time(feeds)
-    all_feeds = with_landed_rows(feeds, load_landed_files(store, lines), at)
-    w = warehouse_over_store(all_feeds, store, as_of)
+    """Load new files as the last batch, bring every table up to date, and return the fact rows they changed.
+
+    A store without raw tables starts from ``feeds``.  Without a new file nothing is written and no
+    row returned.  A run that broke off is repeated whole by the next one.
+    """
+    raw = RawTables(store)
+    if raw.last() is None:
+        raw.replace(feeds)
+    at = next_batch_time(raw.feeds(raw.last()))
+    new = raw.append(lines, at)
+    if new is None:
+        return store.spark.createDataFrame([], FACT_ROWS)
+    load, files = new
+    w = warehouse_over_store(raw.feeds(load), store, as_of)
     publish(w, store)
-    return fact_rows_changed_at(w, at)
+    store.write(fact_rows_changed_at(w, at), "changes", f"fact_rows_of_load_{load}")
+    raw.record(load, files)
+    return store.read("changes", f"fact_rows_of_load_{load}")
 
 
 def fact_rows_changed_at(w: Warehouse, at: dt.datetime) -> DataFrame:
