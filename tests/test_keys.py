@@ -47,3 +47,15 @@ def test_rank_leaves_nulls_spread_and_can_put_them_last(spark):
     assert sorted(r.r for r in ranked.filter("v IS NOT NULL").collect()) == [397, 398, 399, 400]
     last = rank_desc(df, "v", "r", nulls_first=False)
     assert sorted({r.r for r in last.collect()}) == [1, 2, 3, 4, 5]
+
+
+def test_ranks_of_equal_values_and_null_groups(spark):
+    """Most rows share one value; a group may be NULL."""
+    df = spark.range(6000).selectExpr("id", "if(id % 7 = 0, null, id % 3) as g", "cast(if(id % 5 < 4, 8, id % 50) as decimal(10,2)) as v")
+    df = df.withColumn("v", F.when(F.col("id") % 11 != 0, F.col("v")))
+    for group in ([], ["g"]):
+        for first in (True, False):
+            order = F.col("v").desc_nulls_first() if first else F.col("v").desc_nulls_last()
+            want = df.select("id", F.rank().over(Window.partitionBy(*group).orderBy(order)).alias("r"))
+            got = rank_desc(df, "v", "r", group=group, nulls_first=first, num_partitions=5).select("id", "r")
+            assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

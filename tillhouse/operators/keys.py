@@ -32,15 +32,22 @@ def _ranged(df: DataFrame, order: Sequence[Column], num_partitions: int | None)
     return laid_out.checkpoint(eager=True)
 
 
-def _with_offsets(local: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Join each row to the number of rows of its group in earlier partitions."""
-    counts = local.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_n"))
+def _join_same(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Inner join on equal columns, NULLs being equal."""
+    other = other.withColumnsRenamed({c: f"_other_{c}" for c in columns})
+    same = [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in columns]
+    return rows.join(other, same).drop(*[f"_other_{c}" for c in columns])
+
+
+def _with_offsets(local: DataFrame, group: Sequence[str], number: Column | None = None) -> DataFrame:
+    """Join each row to the sum of ``number`` (by default the number of rows) of its group in earlier partitions."""
+    counts = local.groupBy("_pid", *group).agg(F.sum(F.lit(1) if number is None else number).alias("_sum"))
     before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    offsets = counts.select("_pid", *group, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
     if not group:
         # One row per partition: bounded by the partition count.
         offsets = F.broadcast(offsets)
-    return local.join(offsets, ["_pid", *group])
+    return _join_same(local, offsets, ["_pid", *group])
 
 
 def assign_surrogate_keys(
@@ -78,25 +85,29 @@ def rank_desc(
 
     With ``nulls_first`` NULL values rank before every number, so all of them
     share rank 1.  Equivalent to ``rank() over (partition by group order by
-    value desc nulls first)``.  NULLs get their rank from counts and stay in the
-    partitions they are in, so they may be most of the rows; rows that share
-    one number are ranked in one task.
+    value desc nulls first)``.  A rank is one more than the number of rows with
+    greater values, so only the distinct values are sorted, with their counts, and
+    the rows look theirs up in a join.  Any number of rows may share one value.
+    NULLs stay in the partitions they are in.
     """
     v = F.col(value)
     checkpoint_root(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     numbers, nulls = rows.filter(v.isNotNull()), rows.filter(v.isNull())
-    ranged = _ranged(numbers, [F.col(g) for g in group] + [v.desc()], num_partitions)
-    local = ranged.withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid", *group).orderBy(v.desc())
-    ranked = _with_offsets(local.withColumn("_local_rank", F.rank().over(within)), group)
-    ranked = ranked.withColumn(rank_name, F.col("_offset") + F.col("_local_rank")).drop("_pid", "_local_rank", "_offset")
+    values = numbers.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_n"))
+    local = _ranged(values, [F.col(g) for g in group] + [v.desc()], num_partitions).withColumn("_pid", F.spark_partition_id())
+    greater = Window.partitionBy("_pid", *group).orderBy(v.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    local = local.withColumn("_greater", F.coalesce(F.sum("_n").over(greater), F.lit(0)))
+    rank = (F.col("_offset") + F.col("_greater") + 1).alias(rank_name)
+    ranked = _join_same(numbers, _with_offsets(local, group, F.col("_n")).select(*group, value, rank), [*group, value])
 
     # Those that rank first push the others back by their number.
     first, second = (nulls, ranked) if nulls_first else (numbers, nulls.withColumn(rank_name, F.lit(1)))
     ahead = first.groupBy(*group).agg(F.count(F.lit(1)).alias("_ahead"))
     if group:
-        second = second.join(ahead, list(group), "left")
+        ahead = ahead.withColumnsRenamed({g: f"_ahead_{g}" for g in group})
+        same = [F.col(g).eqNullSafe(F.col(f"_ahead_{g}")) for g in group]
+        second = second.join(ahead, same, "left").drop(*[f"_ahead_{g}" for g in group])
     else:
         second = second.withColumn("_ahead", ahead.scalar())
     second = second.withColumn(rank_name, F.col(rank_name) + F.coalesce("_ahead", F.lit(0))).drop("_ahead")

@@ -49,6 +49,11 @@ def order_facts(fact: DataFrame) -> DataFrame:
     return fact.filter(F.col("record_type") == "ORDER")
 
 
+def _reporting_date(as_of: dt.date | None) -> Column:
+    """The date that ages are measured against: the current one unless another is given."""
+    return F.current_date() if as_of is None else F.lit(as_of).cast("date")
+
+
 def _hundred() -> Column:
     """100 as a narrow decimal, which keeps percent ratios at a high scale before rounding."""
     return F.lit(100).cast("decimal(3,0)")
@@ -180,14 +185,14 @@ def _facts_by(fact: DataFrame, key: str) -> DataFrame:
     )
 
 
-def customer_lifetime_value(dim_customers: DataFrame, fact: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_lifetime_value(dim_customers: DataFrame, fact: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Spend, orders, lifetime and tier for every current customer version.
 
     Only facts carrying the current version's key count, so a customer's
     earlier sales drop out after an attribute change.  Customers without
     sales appear with 0 orders, NULL sums and tier BRONZE.
     """
-    today = F.lit(as_of).cast("date")
+    today = _reporting_date(as_of)
     cur = dim_customers.filter(F.col("is_current")).select("customer_key", "customer_id", "name", "city", "signup_date")
     agg = _facts_by(fact.filter(F.col("customer_key").isNotNull()), "customer_key")
     j = cur.join(agg, "customer_key", "left")
@@ -248,9 +253,9 @@ def product_performance_analytics(dim_products: DataFrame, fact: DataFrame, null
     )
 
 
-def customer_activity_insights(dim_customers: DataFrame, activities: DataFrame, as_of: dt.date) -> DataFrame:
+def customer_activity_insights(dim_customers: DataFrame, activities: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Activity counts, recency, conversion and engagement per current customer with activity."""
-    today = F.lit(as_of).cast("date")
+    today = _reporting_date(as_of)
     t = F.col("activity_type")
     agg = (
         activities.filter(F.col("customer_key").isNotNull())

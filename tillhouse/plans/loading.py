@@ -44,7 +44,7 @@ def next_batch_time(feeds: dict[str, DataFrame]) -> dt.datetime:
 
 
 def process_landed_files(
-    feeds: dict[str, DataFrame], lines: DataFrame, store: TableStore, as_of: dt.date
+    feeds: dict[str, DataFrame], lines: DataFrame, store: TableStore, as_of: dt.date | None = None
 ) -> DataFrame:
     """Load new files as the last batch, bring every table up to date, and return the fact rows they changed.
 

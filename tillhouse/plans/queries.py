@@ -19,7 +19,7 @@ from tillhouse.functions import local_timestamp
 from tillhouse.operators.changes import classify_changes, net_row_changes, snapshot_diff
 from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
-from tillhouse.operators.kpis import count_by
+from tillhouse.operators.kpis import count_by, in_report_order
 from tillhouse.operators.validation import ENTITIES, cleanse_rows
 from tillhouse.plans import analysis, batch, loading, reports
 from tillhouse.plans.warehouse import Warehouse
@@ -178,24 +178,30 @@ def fact_sales_lines(spark, data_dir):
 
 # KPIs -------------------------------------------------------------------------
 
+def kpi_table(spark, data_dir, name):
+    """Overwrite one KPI table in a store; its rows in report order."""
+    written = _store(spark, "kpis").write_and_read(warehouse(spark, data_dir).kpi(name), "analytics", name)
+    return in_report_order(name, written)
+
+
 def sales_performance_summary(spark, data_dir):
-    return warehouse(spark, data_dir).sales_performance_summary()
+    return kpi_table(spark, data_dir, "sales_performance_summary")
 
 
 def customer_lifetime_value(spark, data_dir):
-    return warehouse(spark, data_dir).customer_lifetime_value()
+    return kpi_table(spark, data_dir, "customer_lifetime_value")
 
 
 def product_performance_analytics(spark, data_dir):
-    return warehouse(spark, data_dir).product_performance_analytics()
+    return kpi_table(spark, data_dir, "product_performance_analytics")
 
 
 def customer_activity_insights(spark, data_dir):
-    return warehouse(spark, data_dir).customer_activity_insights()
+    return kpi_table(spark, data_dir, "customer_activity_insights")
 
 
 def monthly_revenue_trends(spark, data_dir):
-    return warehouse(spark, data_dir).monthly_revenue_trends()
+    return kpi_table(spark, data_dir, "monthly_revenue_trends")
 
 
 def customer_tier_counts(spark, data_dir):

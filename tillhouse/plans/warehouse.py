@@ -57,7 +57,7 @@ class Warehouse:
     def __init__(
         self,
         feeds: dict[str, DataFrame],
-        as_of: dt.date,
+        as_of: dt.date | None = None,
         materialize: Materializer = _lazy,
     ) -> None:
         self.feeds = feeds
