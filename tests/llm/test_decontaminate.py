@@ -54,3 +54,27 @@ def test_benchmark_in_blocks(spark, monkeypatch):
 def test_extent_stops_at_disagreement():
     agree = np.array([1, 1, 1, 1, 0, 1, 1, 1, 1, 0, 0, 0, 0, 1], bool)
     assert dc._extent(agree) == 9 and dc._extent(~agree) == 0 and dc._extent(agree[:0]) == 0
+
+
+def test_short_items_occur_whole(spark):
+    items = [(1, "The quick brown fox jumps"), (2, "what is the boiling point of pure water at sea"), (3, "Yes"), (4, "not sure"), (5, "..."), (6, "")]
+    docs = [
+        (1, "see the quick, brown fox jumps over"), (2, "the quick red fox jumps"), (3, "yes"), (4, "yes it is"), (5, "I am not sure"),
+        (6, "Not sure!"), (7, "so what is the boiling point of pure water at sea level"), (8, "what is the boiling point of pure water at home"),
+        (9, ""), (10, None), (11, "..."), (12, "the quick brown fox"),
+    ]
+    d, b = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word, r.n_matched) for r in dc.benchmark_overlaps(d, b).collect()}
+    assert got == {(1, 1, 1, 5), (3, 3, 0, 1), (6, 4, 0, 2), (7, 2, 1, 10)}
+    assert {r.doc_id for r in dc.without_overlaps(d, b).collect()} == {x for x, _ in docs} - {1, 3, 6, 7}
+
+
+def test_shared_passage_gives_a_row_per_document(spark, monkeypatch):
+    monkeypatch.setattr(dc, "BLOCK_WORDS", 3000)
+    text = " ".join(f"t{i}" for i in range(20))
+    b = spark.createDataFrame([(i, f"{text} own{i}") for i in range(300)], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"a b {text} c{i}") for i in range(200)] + [(0, f"a b {text} c0")], "doc_id long, text string")
+    rows = dc.leaked_passages(docs, b).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(200))
+    assert {(r.first_word, r.n_words, r.n_matched, r.item_id, r.n_items) for r in rows} == {(2, 20, 20, 0, 300)}
+    assert dc.leaked_passages(docs, b.limit(0)).count() == dc.leaked_passages(docs.limit(0), b).count() == 0

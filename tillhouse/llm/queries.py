@@ -50,8 +50,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage that a document shares with a benchmark item, word substitutions allowed."""
-    return decontaminate.benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    """Every passage that a document shares with benchmark items, word substitutions allowed."""
+    return decontaminate.leaked_passages(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
