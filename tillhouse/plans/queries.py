@@ -21,7 +21,7 @@ from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
 from tillhouse.operators.kpis import count_by, in_report_order
 from tillhouse.operators.validation import ENTITIES, cleanse_rows
-from tillhouse.plans import analysis, batch, loading, reports
+from tillhouse.plans import analysis, batch, erasure, loading, merchandising, reports
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import new_scratch_dir
 from tillhouse.sources.changelog import to_change_log
@@ -31,6 +31,7 @@ from tillhouse.streaming.validation import ValidationStream
 
 AS_OF = dt.date(2025, 4, 1)
 SNAPSHOT_CUTOFF = dt.datetime(2024, 7, 1)
+FORECAST_FROM = dt.date(2024, 10, 1)
 # When the truncation demo empties the validated customers (after every batch).
 TRUNCATE_AT = dt.datetime(2025, 4, 1)
 
@@ -360,3 +361,22 @@ def fact_sales_backfill(spark, data_dir):
         "order_item_id", "order_id", "product_id", "customer_id", "customer_from", "order_date", "quantity",
         "total_amount", "unit_price", "gross_amount", "difference",
     )
+
+
+def sales_by_city_and_category(spark, data_dir):
+    return merchandising.sales_by_city_and_category(warehouse(spark, data_dir))
+
+
+def price_change_effect(spark, data_dir):
+    return merchandising.price_change_effect(warehouse(spark, data_dir))
+
+
+def product_demand_forecast(spark, data_dir):
+    return merchandising.product_demand_forecast(warehouse(spark, data_dir), FORECAST_FROM)
+
+
+def customer_erasure(spark, data_dir):
+    """Write the tables without the personal data of removed customers to a fresh store; a receipt per customer."""
+    store = _store(spark, "erasure")
+    w = batch.warehouse_over_store(read_feeds(spark, data_dir), store, AS_OF)
+    return erasure.erase_removed_customers(w, _landing_lines(spark, data_dir, "landing_archive"), store)
