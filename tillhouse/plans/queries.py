@@ -21,7 +21,7 @@ from tillhouse.operators.history import history_as_of
 from tillhouse.operators.keys import assign_surrogate_keys
 from tillhouse.operators.kpis import count_by, in_report_order
 from tillhouse.operators.validation import ENTITIES, cleanse_rows
-from tillhouse.plans import analysis, batch, erasure, loading, merchandising, reports
+from tillhouse.plans import analysis, batch, erasure, loading, merchandising, repair, reports
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import new_scratch_dir
 from tillhouse.sources.changelog import to_change_log
@@ -380,3 +380,16 @@ def customer_erasure(spark, data_dir):
     store = _store(spark, "erasure")
     w = batch.warehouse_over_store(read_feeds(spark, data_dir), store, AS_OF)
     return erasure.erase_removed_customers(w, _landing_lines(spark, data_dir, "landing_archive"), store)
+
+
+# Corrections ----------------------------------------------------------------------
+
+def landing_gap_backfill(spark, data_dir):
+    """Fact rows changed by loading the archived lines that never reached the raw tables."""
+    archive = _landing_lines(spark, data_dir, "landing_archive")
+    return repair.backfill_landing_gaps(read_feeds(spark, data_dir), archive, _store(spark, "warehouse"), AS_OF)
+
+
+def quarantine_repair_replay(spark, data_dir):
+    """Validated records that change when rejected rows with readable texts are repaired."""
+    return repair.replay_repaired_rows(warehouse(spark, data_dir), _store(spark, "repair"))

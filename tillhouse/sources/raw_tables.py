@@ -65,6 +65,12 @@ class RawTables:
         self._write({e: conform_feed(as_raw_feed(rows, e, FEED_COLUMNS[e]), e) for e in FEEDS}, load)
         return load, new.select("file_name").distinct()
 
+    def append_rows(self, feeds: dict[str, DataFrame]) -> int:
+        """Write feed rows that keep their own times; returns the load, to be recorded."""
+        load = (self.last() or 0) + 1
+        self._write(feeds, load)
+        return load
+
     def record(self, load: int, files: DataFrame) -> None:
         """Mark a load as done.  One output file holds its names, so they are recorded together."""
         self.store.write(files.withColumn(LOAD, F.lit(load)).coalesce(1), "raw", RECORD, mode="append")
