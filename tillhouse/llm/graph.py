@@ -19,7 +19,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 def small_or_shuffled(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow written table for broadcast if it is counted to be small; else it shuffles."""
-    return F.broadcast(df) if (df.count() if rows is None else rows) <= BROADCAST_ROWS else df
+    rows = df.count() if rows is None else rows
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else shuffled_if_large(df, rows)
+
+
+def shuffled_if_large(df: DataFrame, rows: int) -> DataFrame:
+    """Join a table of many rows by a shuffle only.
+
+    Spark decides by the size of files whether to broadcast a table.  Files of ids are so small that
+    millions of rows pass for a small table, and then take hundreds of megabytes of the driver's memory.
+    """
+    return df.hint("merge") if rows > BROADCAST_ROWS else df
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,18 +42,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     edges, before = materialize(edges, "edges"), None
+    n = edges.count()
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = both.where("v > u").join(shuffled_if_large(lowest, n), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(lowest, "u").select(
+        smaller = larger.join(shuffled_if_large(lowest, n), "u").select(
             F.explode(F.array(F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e")
         )
         edges = materialize(smaller.select("e.*").where("u <> v").distinct(), "edges")
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             break
-        before = state
+        before, n = state, state[0]
     roots = edges.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)

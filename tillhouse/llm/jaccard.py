@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tillhouse.llm import words as wd
-from tillhouse.llm.graph import connected_components, materialize, small_or_shuffled
+from tillhouse.llm.graph import connected_components, materialize, shuffled_if_large, small_or_shuffled
 
 BLOCK_ROWS = 2048
 BLOCK_SHINGLES = 4_000_000
@@ -200,9 +200,10 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80, i
                 yield pa.record_batch([pa.array(np.concatenate(own).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "doc_id"])
 
     summary = materialize(docs.mapInArrow(summarize, "doc_id long, n_shingles long, digest long"), "shingle-sets")
+    n = summary.count()
     copies = summary.where("n_shingles > 0").groupBy("n_shingles", "digest").agg(F.min("doc_id").alias("rep"))
     reps = materialize(
-        summary.join(copies, ["n_shingles", "digest"], "left").select(
+        summary.join(shuffled_if_large(copies, n), ["n_shingles", "digest"], "left").select(
             "doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")
         ),
         "shingle-representatives",
@@ -211,22 +212,35 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80, i
     near = docs.mapInArrow(keys, "key long, doc_id long").select(F.col("doc_id").alias("a"), first.alias("b"))
     near = materialize(near.where("a <> b").distinct(), "shingle-neighbours")
     rep_of = reps.select("doc_id", "rep").distinct()
-    near = near.join(rep_of.toDF("a", "ra"), "a").join(rep_of.toDF("b", "rb"), "b").select(F.col("ra").alias("a"), F.col("rb").alias("b"))
+    for end in ("a", "b"):
+        near = near.join(shuffled_if_large(rep_of.toDF(end, f"r{end}"), n), end)
+    near = near.select(F.col("ra").alias("a"), F.col("rb").alias("b"))
     links = _verified(docs, reps, materialize(connected_components(near), "shingle-clusters"), size, percent)
     parts = connected_components(links)
     return (
-        reps.join(parts, reps["rep"] == parts["id"], "left")
+        reps.join(shuffled_if_large(parts, n), reps["rep"] == parts["id"], "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "rep").alias("component_id"))
     )
 
 
+def texts_with_places(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """The documents that ``held`` (written; doc_id, places) lists, with their places.
+
+    Only ids are broadcast, since a table of places with hundreds of thousands of rows takes more memory
+    than a driver has to spare.  They leave only the texts of cluster members to be shuffled.
+    """
+    ids = small_or_shuffled(held.select("doc_id"))
+    return docs.join(ids, "doc_id", "left_semi").join(held.hint("merge"), "doc_id")
+
+
 def _verified(docs: DataFrame, reps: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) inside clusters that connect the same texts as all links do."""
-    members = clusters.toDF("doc_id", "cluster").join(reps.select("doc_id", "n_shingles").distinct(), "doc_id")
+    sized = shuffled_if_large(reps.select("doc_id", "n_shingles").distinct(), reps.count())
+    members = clusters.toDF("doc_id", "cluster").join(sized, "doc_id")
     sizes = members.groupBy("cluster").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
     )
-    members = members.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    members = members.join(shuffled_if_large(sizes, clusters.count()), "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
     members = materialize(members.select("doc_id", "cluster", "blocks", "block"), "shingle-members")
 
     def with_sets(batches):
@@ -246,7 +260,7 @@ def _verified(docs: DataFrame, reps: DataFrame, clusters: DataFrame, size: int,
         """rows: doc_id, cluster, block, chunk, part; texts are looked up once per document."""
         held = rows.groupBy("doc_id").agg(F.collect_set(F.struct("cluster", "block", "chunk", "part")).alias("places"))
         held = materialize(held, "shingle-places")
-        texts = docs.join(small_or_shuffled(held), "doc_id")
+        texts = texts_with_places(docs, held)
         kinds = "doc_id long, places array<struct<cluster:long,block:long,chunk:long,part:long>>, hashes binary"
         sets = texts.select("doc_id", "places", "text").mapInArrow(with_sets, kinds)
         placed = sets.select("doc_id", "hashes", F.explode("places").alias("p")).select("p.*", "doc_id", "hashes")
