@@ -65,3 +65,8 @@ def test_product_ranks_avoid_a_global_window(w):
     text = plan_text(w.product_performance_analytics())
     assert "EvalPython" not in text
     assert unbounded_single_partitions(text) == 0
+
+
+def test_activity_history_is_not_computed_again_for_its_keys(w):
+    assert "lead(changed_at" in plan_text(w.history("user_activity"))
+    assert "lead(changed_at" not in plan_text(w.dim_user_activity())

@@ -1,22 +1,15 @@
-"""Connected components, and tables written to the shared folder."""
+"""Connected components, and joins whose memory on the driver is bounded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import new_scratch_dir
+from tillhouse.session import materialize
 
 BROADCAST_ROWS = 500_000
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back, which cuts its lineage."""
-    path = new_scratch_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_or_shuffled(df: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a narrow written table for broadcast if it is counted to be small; else it shuffles."""
     rows = df.count() if rows is None else rows
