@@ -11,6 +11,7 @@ from tillhouse.operators.history import (
     LAST_CHANGED,
     SINCE,
     TIME,
+    collapse_copies,
     history_as_of,
     history_changes,
     history_final,
@@ -101,3 +102,11 @@ def test_snapshot_diff(spark):
     got = sorted(tuple(r) for r in snapshot_diff(before, after, "k", ["v"]).collect())
     assert got == [("b", "y", "DELETE", True), ("b", "z", "INSERT", True), ("d", "w", "INSERT", False)]
     assert snapshot_diff(after, after, "k", ["v"]).isEmpty()
+
+
+def test_copies_of_a_key_with_very_many_rows_are_collapsed(spark):
+    # Made up for the test: one line delivered 5000 times, next to other keys, repeated rows and a missing key.
+    rows = spark.createDataFrame([(" a", "x")] * 5000 + [("a", "y"), ("b", "x"), ("b", "x"), (None, "x")], "k string, v string")
+    left = sorted(map(tuple, collapse_copies(rows, "k", many=1000).collect()), key=str)
+    assert left == sorted([(" a", "x"), ("a", "y"), ("b", "x"), ("b", "x"), (None, "x")], key=str)
+    assert collapse_copies(rows, "k").count() == 5004

@@ -70,3 +70,8 @@ def test_product_ranks_avoid_a_global_window(w):
 def test_activity_history_is_not_computed_again_for_its_keys(w):
     assert "lead(changed_at" in plan_text(w.history("user_activity"))
     assert "lead(changed_at" not in plan_text(w.dim_user_activity())
+
+
+def test_a_history_shuffles_its_raw_rows_once(w):
+    text = plan_text(w.history("user_activity"))
+    assert text.count("Exchange") == 1 and "HashAggregate" not in text
