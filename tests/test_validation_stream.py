@@ -78,3 +78,11 @@ def test_feeds_without_rows(spark, scratch):
         assert stream.validated().count() == stream.quarantine().count() == 0
         stream.process(feed(spark, entity, []), 0)
         assert stream.validated().count() == stream.quarantine().count() == 0
+
+
+def test_new_buckets_are_merged_without_a_state(spark, scratch, monkeypatch):
+    stream = ValidationStream(TableStore(spark, str(scratch)), "products")
+    monkeypatch.setattr(stream, "_state", None)  # joining even an empty state shuffles all changes again
+    stream.process(feed(spark, "products", batch_rows("products", [("7", "Lamp", "home", "6")], dt.datetime(2024, 1, 1))), 0)
+    monkeypatch.undo()
+    assert stream.validated().count() == 1

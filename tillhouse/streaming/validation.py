@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.history import LAST_CHANGED, SINCE, TIME, history_final, keyed_history, last_per_batch
+from tillhouse.operators.history import LAST_CHANGED, SINCE, TIME, collapse_copies, history_final, keyed_history, last_per_batch
 from tillhouse.operators.validation import ENTITIES, cleanse_rows, label_rows, quarantine_rows
 from tillhouse.sources.feeds import conform_feed, feed_schema
 from tillhouse.sources.tables import TableStore
@@ -85,7 +85,7 @@ class ValidationStream:
         labelled = label_rows(conform_feed(batch, self.entity.name), self.entity).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             quarantine_rows(labelled, self.entity).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
-            self._merge(cleanse_rows(labelled, self.entity).distinct(), batch_id, committed)
+            self._merge(collapse_copies(cleanse_rows(labelled, self.entity), self.entity.key), batch_id, committed)
         finally:
             labelled.unpersist()
 
@@ -102,9 +102,10 @@ class ValidationStream:
         in_order = [t[BUCKET] for t in touched if t[BUCKET] not in late]
 
         merge = lambda rows, prior=None: history_final(keyed_history(last_per_batch(rows, e.key, e.value_columns), e.key, e.value_columns, prior))
-        state = merge(own.filter(F.col(BUCKET).isin(in_order)), self._state([record[b] for b in in_order if b in record]))
+        before = [record[b] for b in in_order if b in record and record[b].filled]
+        state = merge(own.filter(F.col(BUCKET).isin(in_order)), self._state(before) if before else None)
         if late:
-            everything = read([*committed, batch_id]).filter(F.col(BUCKET).isin(late)).drop("batch").distinct()
+            everything = read([*committed, batch_id]).filter(F.col(BUCKET).isin(late)).drop("batch")
             state = state.unionByName(merge(everything))
         columns = [e.key, *e.value_columns, TIME, SINCE, LAST_CHANGED]
         state.select(*columns, bucket.alias(BUCKET)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("state", batch_id))
