@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.history import DELETE, INSERT, TIME
@@ -73,12 +73,15 @@ def net_row_changes(log: DataFrame, columns: Sequence[str], since: Column) -> Da
     combination whose number differs, with ``_action`` (INSERT for more, DELETE for fewer) and the
     number of ``copies``.
     """
-    # Repeated deliveries of a line become one row with a number before anything is shuffled.
-    lines = log.groupBy(*columns, "_action", TIME, "file_name", "file_row").agg(F.count(F.lit(1)).alias("_n"))
-    line = Window.partitionBy("file_name", "file_row")
-    removed, early = F.when(F.col("_action") == DELETE, F.col(TIME)), F.col(TIME) < since
-    lines = lines.withColumns({"_removed": F.max(removed).over(line), "_removed_early": F.max(F.when(early, removed)).over(line)})
-    stays = lambda last: F.col(last).isNull() | (F.col(TIME) > F.col(last))
-    signed = F.when(stays("_removed"), F.col("_n")).otherwise(0) - F.when(early & stays("_removed_early"), F.col("_n")).otherwise(0)
-    changed = lines.filter(F.col("_action") == INSERT).groupBy(*columns).agg(F.sum(signed).alias("_n")).filter("_n != 0")
+    early = F.col(TIME) < since
+    line = ["file_name", "file_row"]
+    removals = log.filter(F.col("_action") == DELETE).groupBy(*[F.col(c).alias(f"_removed_{c}") for c in line]).agg(
+        F.max(TIME).alias("_removed"), F.max(F.when(early, F.col(TIME))).alias("_removed_early")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_removed_{c}")) for c in line]
+    added = log.filter(F.col("_action") == INSERT).join(removals, same, "left")
+    stays = lambda last: (F.col(last).isNull() | (F.col(TIME) > F.col(last))).cast("int")
+    signed = stays("_removed") - F.when(early, stays("_removed_early")).otherwise(0)
+    # Most copies are there at both times; they change no sum and needn't be shuffled.
+    changed = added.select(*columns, signed.alias("_n")).filter("_n != 0").groupBy(*columns).agg(F.sum("_n").alias("_n")).filter("_n != 0")
     return changed.select(*columns, F.when(F.col("_n") > 0, INSERT).otherwise(DELETE).alias("_action"), F.abs("_n").alias("copies"))
