@@ -16,6 +16,7 @@ from tillhouse.operators.history import (
     history_changes,
     history_final,
     keyed_history,
+    last_per_batch,
 )
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 10)]
@@ -110,3 +111,14 @@ def test_copies_of_a_key_with_very_many_rows_are_collapsed(spark):
     left = sorted(map(tuple, collapse_copies(rows, "k", many=1000).collect()), key=str)
     assert left == sorted([(" a", "x"), ("a", "y"), ("b", "x"), ("b", "x"), (None, "x")], key=str)
     assert collapse_copies(rows, "k").count() == 5004
+
+
+def test_events_are_shuffled_once_with_and_without_a_state(spark):
+    # Made up for the test: many events and a small state, whose shuffles differ in size.
+    ids = spark.range(50_000).selectExpr("cast(id % 20000 AS string) AS k", "id")
+    lines = ids.selectExpr("k", "timestamp_ntz'2024-01-02' AS changed_at", "'INSERT' AS _action", "'new' AS v", "'f' AS file_name", "id AS file_row")
+    state = ids.filter("id < 3000").selectExpr("k", "timestamp_ntz'2024-01-01' AS changed_at", "'old' AS v", "timestamp_ntz'2024-01-01' AS since", "timestamp_ntz'2024-01-01' AS last_changed")
+    h = keyed_history(last_per_batch(lines, "k", ["v"]), "k", ["v"], state)
+    assert {r._kind: r["count"] for r in h.groupBy("_kind").count().collect()} == {"prior": 3000, "changed": 3000, "fresh": 17000}
+    plan = h._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Union") < plan.index("Exchange")  # none above the union
