@@ -7,7 +7,9 @@ import datetime as dt
 import pytest
 
 from tests.helpers import batch_rows, feeds
+from tillhouse.plans.batch import publish, warehouse_over_store
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources.tables import TableStore
 
 T0 = dt.datetime(2024, 3, 31)
 
@@ -75,3 +77,11 @@ def test_activity_history_is_not_computed_again_for_its_keys(w):
 def test_a_history_shuffles_its_raw_rows_once(w):
     text = plan_text(w.history("user_activity"))
     assert text.count("Exchange") == 1 and "HashAggregate" not in text
+
+
+def test_a_published_activity_dimension_is_not_joined_again(w, spark, scratch):
+    store = TableStore(spark, str(scratch))
+    over_store = warehouse_over_store(w.feeds, store, w.as_of)
+    publish(over_store, store)
+    assert "Join" not in plan_text(over_store.dim_user_activity())
+    assert over_store.customer_activity_insights().count() == 1
