@@ -12,6 +12,7 @@ from tests.helpers import batch_rows, feed
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.feeds import FEEDS, read_feeds
 from tillhouse.sources.tables import TableStore
+from tillhouse.streaming import validation
 from tillhouse.streaming.validation import ValidationStream
 
 
@@ -86,3 +87,29 @@ def test_new_buckets_are_merged_without_a_state(spark, scratch, monkeypatch):
     stream.process(feed(spark, "products", batch_rows("products", [("7", "Lamp", "home", "6")], dt.datetime(2024, 1, 1))), 0)
     monkeypatch.undo()
     assert stream.validated().count() == 1
+
+
+def test_changes_are_shuffled_once(spark, scratch, monkeypatch):
+    """Merging needs no other layout than that in which the changes are written, and none of its own."""
+    plans = []
+    final = validation.history_final
+
+    def seen(history):
+        plans.append(history._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0])
+        return final(history)
+
+    monkeypatch.setattr(validation, "history_final", seen)
+    stream = ValidationStream(TableStore(spark, str(scratch)), "products", buckets=4)
+    stream.process(feed(spark, "products", batch_rows("products", [("7", "Lamp", "home", "6")], dt.datetime(2024, 1, 1))), 0)
+    assert len(plans) == 1 and "Window" in plans[0] and "Exchange" not in plans[0]
+
+
+def test_large_buckets_are_merged_in_pieces(spark, scratch, monkeypatch):
+    monkeypatch.setattr(validation, "PIECE_ROWS", 10)
+    stream = ValidationStream(TableStore(spark, str(scratch)), "products", buckets=2)
+    times = [dt.datetime(2024, 1, day) for day in (2, 3, 1)]  # the last one is late
+    for i, at in enumerate(times):
+        lines = [(str(k), f"thing {i}", "home", "5") for k in range(i * 20, 100)]
+        stream.process(feed(spark, "products", batch_rows("products", lines, at)), i)
+    table = {int(r.product_id): (r.product_name, r.load_timestamp.day) for r in stream.validated().collect()}
+    assert table == {k: ("thing 0", 2) if k < 20 else ("thing 1", 2) if k < 40 else ("thing 1", 1) for k in range(100)}

@@ -13,7 +13,7 @@ make up the table, so one that broke off leaves nothing behind and is repeated w
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,6 +24,8 @@ from tillhouse.sources.tables import TableStore
 
 BUCKETS = 64
 BUCKET = "bucket"
+# A large bucket is worked on in pieces, by another hash of the key, of about so many rows.
+PIECE, PIECE_ROWS = "_piece", 250_000
 # Which buckets exist: the micro-batch that wrote each, its newest change, and whether it holds any row.
 RECORD = f"{BUCKET} int, batch_id long, newest timestamp_ntz, filled boolean"
 
@@ -89,26 +91,46 @@ class ValidationStream:
         finally:
             labelled.unpersist()
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.entity.key), F.lit(self.buckets)).cast("int")
+
+    def _lay_out(self, rows: DataFrame, pieces: int) -> DataFrame:
+        """Rows with their bucket and piece, and those of a piece in one task."""
+        piece = F.pmod(F.hash(self.entity.key), F.lit(pieces))
+        return rows.withColumns({BUCKET: self._bucket(), PIECE: piece}).repartition(BUCKET, PIECE)
+
     def _merge(self, changes: DataFrame, batch_id: int, committed: list[int]) -> None:
+        spans = F.min(TIME).alias("oldest"), F.max(TIME).alias("newest"), F.count(F.lit(1)).alias("n")
+        touched = changes.groupBy(self._bucket().alias(BUCKET)).agg(*spans).collect()  # at most one row per bucket
+        pieces = 1 + max((t.n for t in touched), default=0) // PIECE_ROWS
+        # Shuffled once: the changes are written and merged in this layout.
+        own = self._lay_out(changes, pieces).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            own.drop(PIECE).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("changes", batch_id))
+            self._merge_laid_out(own, touched, pieces, batch_id, committed)
+        finally:
+            own.unpersist()
+
+    def _merge_laid_out(self, own: DataFrame, touched: list, pieces: int, batch_id: int, committed: list[int]) -> None:
         e, record = self.entity, self._record(committed)
-        bucket = F.pmod(F.xxhash64(e.key), F.lit(self.buckets)).cast("int")
-        own = changes.withColumn(BUCKET, bucket).repartition(BUCKET)
-        own.write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("changes", batch_id))
-        schema = f"{changes.drop(BUCKET).schema.toDDL()}, {BUCKET} int"
-        read = lambda ids: self.spark.read.schema(schema).option("basePath", f"{self.root}/changes").parquet(*[self._path("changes", i) for i in ids])
-        own = read([batch_id])
-        touched = own.groupBy(BUCKET).agg(F.min(TIME).alias("oldest"), F.max(TIME).alias("newest")).collect()  # at most one row per bucket
         late = [t[BUCKET] for t in touched if t[BUCKET] in record and t.oldest <= record[t[BUCKET]].newest]
         in_order = [t[BUCKET] for t in touched if t[BUCKET] not in late]
 
-        merge = lambda rows, prior=None: history_final(keyed_history(last_per_batch(rows, e.key, e.value_columns), e.key, e.value_columns, prior))
+        def merge(rows: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+            layout = (BUCKET, PIECE)
+            events = last_per_batch(rows, e.key, e.value_columns, layout=layout)
+            return history_final(keyed_history(events, e.key, e.value_columns, prior, layout))
+
         before = [record[b] for b in in_order if b in record and record[b].filled]
-        state = merge(own.filter(F.col(BUCKET).isin(in_order)), self._state(before) if before else None)
+        state = merge(own.filter(F.col(BUCKET).isin(in_order)), self._lay_out(self._state(before), pieces) if before else None)
         if late:
-            everything = read([*committed, batch_id]).filter(F.col(BUCKET).isin(late)).drop("batch")
-            state = state.unionByName(merge(everything))
+            schema = f"{own.drop(BUCKET, PIECE).schema.toDDL()}, {BUCKET} int"
+            paths = [self._path("changes", i) for i in (*committed, batch_id)]
+            everything = self.spark.read.schema(schema).option("basePath", f"{self.root}/changes").parquet(*paths)
+            everything = everything.filter(F.col(BUCKET).isin(late)).drop("batch")
+            state = state.unionByName(merge(self._lay_out(everything, pieces)))
         columns = [e.key, *e.value_columns, TIME, SINCE, LAST_CHANGED]
-        state.select(*columns, bucket.alias(BUCKET)).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("state", batch_id))
+        state.select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("state", batch_id))
 
         fs, _ = self.store._fs_path(self.root)
         old = [record[t[BUCKET]] for t in touched if t[BUCKET] in record]
