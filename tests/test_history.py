@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.helpers import batch_rows, feeds
+from tillhouse.operators import model
 from tillhouse.operators.changes import classify_changes, snapshot_diff
 from tillhouse.operators.history import (
     LAST_CHANGED,
@@ -18,6 +20,7 @@ from tillhouse.operators.history import (
     keyed_history,
     last_per_batch,
 )
+from tillhouse.plans.warehouse import Warehouse
 
 T = [dt.datetime(2024, 1, d) for d in range(1, 10)]
 SCHEMA = "k string, changed_at timestamp_ntz, _action string, v string"
@@ -122,3 +125,15 @@ def test_events_are_shuffled_once_with_and_without_a_state(spark):
     assert {r._kind: r["count"] for r in h.groupBy("_kind").count().collect()} == {"prior": 3000, "changed": 3000, "fresh": 17000}
     plan = h._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Union") < plan.index("Exchange")  # none above the union
+
+
+def test_numbered_activities_have_the_keys_of_their_presences(spark):
+    """Removed, returned, changed and lasting activities; a removal uses a key up."""
+    lines = lambda ids, kind: [(i, "1", kind, "2024-03-02 23:59:00") for i in ids]
+    steps = [("abc", "view", "INSERT"), ("ab", "view", "DELETE"), ("ad", "login", "INSERT"), ("cd", "login", "INSERT"), ("d", "login", "DELETE")]
+    rows = [r for day, (ids, kind, action) in enumerate(steps, 1)
+            for r in batch_rows("user_activity", lines(ids, kind), dt.datetime(2024, 4, day), action=action)]
+    history = Warehouse(feeds(spark, {"user_activity": rows})).history("user_activity")
+    runs = {(r.activity_id, r.since): r.activity_key for r in model.activity_runs(history).collect()}
+    got = {(r.activity_id, r.since): r.activity_key for r in model.numbered_activities(history).collect()}
+    assert len(runs) == 5 and {i for i, _ in got} == {"a", "c"} and got.items() <= runs.items()

@@ -85,3 +85,10 @@ def test_a_published_activity_dimension_is_not_joined_again(w, spark, scratch):
     publish(over_store, store)
     assert "Join" not in plan_text(over_store.dim_user_activity())
     assert over_store.customer_activity_insights().count() == 1
+
+
+def test_activities_keep_their_keys_without_a_lookup(w):
+    """Only customers are joined; no second table of activities is."""
+    text = plan_text(w.dim_user_activity()).split("== Initial Plan ==")[0]
+    joins = [line for line in text.splitlines() if "Join" in line and "_pid" not in line]
+    assert len(joins) == 1 and "customer_id" in joins[0]
