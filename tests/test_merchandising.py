@@ -88,3 +88,10 @@ def test_erasure_clears_removed_customers_only(spark, scratch):
         after = store.read(layer, table)
         assert after.columns == before.columns
         assert sorted(map(str, want)) == sorted(str(r.asDict()) for r in after.collect())
+
+
+def test_levels_do_not_copy_every_line(spark, data_root):
+    """Only sums of a combination are copied for each level, never the orders or customers of one."""
+    plan = sales_by_city_and_category(queries.warehouse(spark, str(data_root / "odd")))._jdf.queryExecution().executedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand" in line]
+    assert expanded and not any("order_id" in line or "customer_id" in line for line in expanded)
