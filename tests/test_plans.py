@@ -92,3 +92,8 @@ def test_activities_keep_their_keys_without_a_lookup(w):
     text = plan_text(w.dim_user_activity()).split("== Initial Plan ==")[0]
     joins = [line for line in text.splitlines() if "Join" in line and "_pid" not in line]
     assert len(joins) == 1 and "customer_id" in joins[0]
+
+
+def test_written_tables_are_compressed_well(spark, scratch):
+    TableStore(spark, str(scratch)).write(spark.range(9), "work", "numbers")
+    assert [p.name for p in scratch.glob("work/numbers/*.parquet")] == [p.name for p in scratch.glob("work/numbers/*.zstd.parquet")] != []

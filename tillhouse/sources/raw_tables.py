@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import local_timestamp
+from tillhouse.session import COMPRESSION
 from tillhouse.sources.feeds import FEED_COLUMNS, FEEDS, conform_feed, feed_schema
 from tillhouse.sources.landing import as_raw_feed, new_files_only, parse_landing_lines
 from tillhouse.sources.tables import TableStore
@@ -43,12 +44,12 @@ class RawTables:
 
     def _write(self, feeds: dict[str, DataFrame], load: int) -> None:
         for e in FEEDS:
-            feeds[e].write.mode("overwrite").parquet(f"{self.store.path('raw', f'raw_{e}')}/{LOAD}={load}")
+            feeds[e].write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{self.store.path('raw', f'raw_{e}')}/{LOAD}={load}")
 
     def replace(self, feeds: dict[str, DataFrame]) -> None:
         """Let the raw tables hold whole feeds and nothing else."""
         for e in FEEDS:
-            feeds[e].withColumn(LOAD, F.lit(0)).write.mode("overwrite").partitionBy(LOAD).parquet(self.store.path("raw", f"raw_{e}"))
+            feeds[e].withColumn(LOAD, F.lit(0)).write.mode("overwrite").option("compression", COMPRESSION).partitionBy(LOAD).parquet(self.store.path("raw", f"raw_{e}"))
         self.store.write(self.spark.range(1).select(F.lit(None).cast("string").alias("file_name"), F.lit(0).alias(LOAD)), "raw", RECORD)
 
     def append(self, lines: DataFrame, at: dt.datetime) -> tuple[int, DataFrame] | None:

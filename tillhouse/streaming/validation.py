@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.history import LAST_CHANGED, SINCE, TIME, collapse_copies, history_final, keyed_history, last_per_batch
 from tillhouse.operators.validation import ENTITIES, cleanse_rows, label_rows, quarantine_rows
+from tillhouse.session import COMPRESSION
 from tillhouse.sources.feeds import conform_feed, feed_schema
 from tillhouse.sources.tables import TableStore
 
@@ -86,7 +87,7 @@ class ValidationStream:
         # Both outputs come from one reading of the micro-batch.
         labelled = label_rows(conform_feed(batch, self.entity.name), self.entity).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            quarantine_rows(labelled, self.entity).write.mode("overwrite").parquet(self._path("quarantine", batch_id))
+            quarantine_rows(labelled, self.entity).write.mode("overwrite").option("compression", COMPRESSION).parquet(self._path("quarantine", batch_id))
             self._merge(collapse_copies(cleanse_rows(labelled, self.entity), self.entity.key), batch_id, committed)
         finally:
             labelled.unpersist()
@@ -106,7 +107,7 @@ class ValidationStream:
         # Shuffled once: the changes are written and merged in this layout.
         own = self._lay_out(changes, pieces).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            own.drop(PIECE).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("changes", batch_id))
+            own.drop(PIECE).write.mode("overwrite").option("compression", COMPRESSION).partitionBy(BUCKET).parquet(self._path("changes", batch_id))
             self._merge_laid_out(own, touched, pieces, batch_id, committed)
         finally:
             own.unpersist()
@@ -130,7 +131,7 @@ class ValidationStream:
             everything = everything.filter(F.col(BUCKET).isin(late)).drop("batch")
             state = state.unionByName(merge(self._lay_out(everything, pieces)))
         columns = [e.key, *e.value_columns, TIME, SINCE, LAST_CHANGED]
-        state.select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(self._path("state", batch_id))
+        state.select(*columns, BUCKET).write.mode("overwrite").option("compression", COMPRESSION).partitionBy(BUCKET).parquet(self._path("state", batch_id))
 
         fs, _ = self.store._fs_path(self.root)
         old = [record[t[BUCKET]] for t in touched if t[BUCKET] in record]
